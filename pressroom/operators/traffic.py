@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pressroom.functions.times import micros
 from pressroom.functions.urls import grapher_slug, is_bot, site_path, strip_space
 
 # Inactivity that ends a browsing session.
@@ -82,7 +83,7 @@ def late_pageviews_audit(pageviews: DataFrame, late_seconds: int = 3600) -> Data
     per_view = pageviews.groupBy("viewId").agg(
         F.min(F.struct("receivedAt", "ts")).alias("d"), F.count(F.lit(1)).alias("deliveries")
     )
-    lag_us = F.expr("timestampdiff(MICROSECOND, d.ts, d.receivedAt)")
+    lag_us = F.timestamp_diff("MICROSECOND", F.col("d.ts"), F.col("d.receivedAt"))
     v = per_view.select(F.to_date("d.ts").alias("day"), lag_us.alias("lag"), "deliveries")
     return v.groupBy("day").agg(
         F.count(F.lit(1)).alias("views"),
@@ -101,8 +102,7 @@ def pageview_sessions(pageviews: DataFrame, gap_seconds: int = SESSION_GAP_SECON
     """
     v = earliest_deliveries(pageviews, ("visitorId", "userAgent"))
     v = v.filter(F.col("visitorId").isNotNull() & ~is_bot(F.col("userAgent"))).select("visitorId", "ts")
-    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', ts)")
-    v = v.withColumn("us", micros).withColumn("chunk", F.floor(F.col("us") / (chunk_seconds * 1_000_000)))
+    v = v.withColumn("us", micros("ts")).withColumn("chunk", F.floor(F.col("us") / (chunk_seconds * 1_000_000)))
     gap = gap_seconds * 1_000_000
     wl = Window.partitionBy("visitorId", "chunk").orderBy("us")
     local = v.withColumn("prev", F.lag("us").over(wl)).withColumn(
