@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pressroom.operators import values
+from pressroom.operators import refresh, values
+from pressroom.session import new_work_dir
 from pressroom.sources.catalog import Catalog
 
 
@@ -54,3 +55,7 @@ def distinct_entities_approx(spark, root):
 def variables_missing_statistics(spark, root, cutoff: str = "2026-06-01 00:00:00"):
     c = Catalog(spark, root)
     return values.variables_missing_statistics(c.variables, c.data_values, cutoff)
+
+
+def variable_statistics_refresh(spark, root):
+    return refresh.refresh_statistics(spark, Catalog(spark, root).data_values, new_work_dir(spark, "statistics"))
