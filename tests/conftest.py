@@ -22,9 +22,10 @@ def spark():
     yield s
 
 
-@pytest.fixture(scope="session")
-def sf001() -> str:
-    return data_dir("sf0.01")
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def sf001(request) -> str:
+    """The scale the jobs are checked at, and the small copy with NULLs and repeated rows and keys."""
+    return data_dir(request.param)
 
 
 @pytest.fixture(scope="session")
@@ -42,7 +43,7 @@ def _norm(v, collapse: bool):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.9g}")
+        return float(v)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
@@ -54,11 +55,25 @@ def _norm(v, collapse: bool):
     return v
 
 
+def _sort_key(row):
+    return repr(tuple(float(f"{v:.6g}") if isinstance(v, float) else v for v in row))
+
+
 def rows_of(records, columns, collapse=()):
     out = []
     for r in records:
         out.append(tuple(_norm(r[c], c in collapse) for c in columns))
-    return sorted(out, key=repr)
+    return sorted(out, key=_sort_key)
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, float(b), rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(b, float) and isinstance(a, (float, int)) and not isinstance(a, bool):
+        return math.isclose(float(a), b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df, collapse=()):
@@ -76,7 +91,7 @@ def duck_rows(con, sql, columns, collapse=()):
 def assert_same(df, con, sql, collapse=()):
     cols, got = spark_rows(df, collapse)
     want = duck_rows(con, sql, cols, collapse)
-    if got != want:
+    if len(got) != len(want) or not all(_close(g, w) for g, w in zip(got, want)):
         gs, ws = set(got), set(want)
         only_spark = sorted(gs - ws, key=repr)[:5]
         only_sql = sorted(ws - gs, key=repr)[:5]
