@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressroom.functions.urls import strip_space
@@ -16,21 +16,36 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def value_problem(value) -> Column:
-    """First failed check of a stored value, or NULL when it is a finite decimal literal."""
-    raw = _c(value)
-    t = strip_space(raw)
-    d = t.try_cast("double")
+def problem_of(raw: Column, trimmed: Column, number: Column) -> Column:
+    """First failed check, given the stored value, its trimmed text and that text as a double."""
     return (
         F.when(raw.isNull(), "null_value")
-        .when(t == "", "blank_value")
-        .when(~t.rlike(DECIMAL_LITERAL_RE), "not_a_number")
-        .when(d.isNull() | (F.abs(d) == float("inf")), "out_of_range")
+        .when(trimmed == "", "blank_value")
+        .when(~trimmed.rlike(DECIMAL_LITERAL_RE), "not_a_number")
+        .when(number.isNull() | (F.abs(number) == float("inf")), "out_of_range")
     )
 
 
+def value_problem(value) -> Column:
+    """First failed check of a stored value, or NULL when it is a finite decimal literal."""
+    t = strip_space(_c(value))
+    return problem_of(_c(value), t, t.try_cast("double"))
+
+
+def with_parsed(df: DataFrame, value: str = "value") -> DataFrame:
+    """Adds ``problem`` (first failed check or NULL) and ``v`` (the double when valid).
+
+    The trimmed text and the cast are computed once per row in their own projection, so the
+    checks and the parsed value reuse them instead of re-evaluating the trim and cast.
+    """
+    staged = df.withColumn("_t", strip_space(F.col(value))).withColumn("_d", F.col("_t").try_cast("double"))
+    problem = problem_of(F.col(value), F.col("_t"), F.col("_d"))
+    staged = staged.withColumn("problem", problem)
+    return staged.withColumn("v", F.when(F.col("problem").isNull(), F.col("_d"))).drop("_t", "_d")
+
+
 def parse_value(value) -> Column:
     """Double of a valid stored value; NULL for anything ``value_problem`` rejects."""
     t = strip_space(_c(value))
     d = t.try_cast("double")
-    return F.when(value_problem(value).isNull(), d)
+    return F.when(problem_of(_c(value), t, d).isNull(), d)

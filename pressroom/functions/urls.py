@@ -46,9 +46,13 @@ def strip_slashes(p) -> Column:
     return F.regexp_replace(_c(p), EDGE_SLASHES_RE, "")
 
 
+# Characters trimmed as white space: blank, tab, line feed, carriage return, form feed, vertical tab.
+WHITE_SPACE = " \t\n\r\f\x0b"
+
+
 def strip_space(s) -> Column:
     """Trim white space of every kind (not only blanks) from both ends."""
-    return F.regexp_replace(_c(s), EDGE_SPACE_RE, "")
+    return F.trim(_c(s), F.lit(WHITE_SPACE))
 
 
 def is_http(u) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pressroom.functions.numbers import parse_value, value_problem
+from pressroom.functions.numbers import with_parsed
 from pressroom.operators.common import broadcast_if_small, cut_lineage
 
 KEY = ["variableId", "entityId", "year"]
@@ -20,9 +20,9 @@ KEY = ["variableId", "entityId", "year"]
 def checked_values(data_values: DataFrame, variables: DataFrame) -> DataFrame:
     """data_values with ``reason`` (first failed check, NULL when the row passes) and ``v``."""
     known = broadcast_if_small(variables.select(F.col("id").alias("variableId"), F.lit(True).alias("known")))
-    j = data_values.join(known, "variableId", "left")
-    reason = F.coalesce(value_problem(F.col("value")), F.when(F.col("known").isNull(), F.lit("unknown_variable")))
-    return j.select(*KEY, "value", reason.alias("reason"), parse_value(F.col("value")).alias("v"))
+    j = with_parsed(data_values.join(known, "variableId", "left"))
+    reason = F.coalesce(F.col("problem"), F.when(F.col("known").isNull(), F.lit("unknown_variable")))
+    return j.select(*KEY, "value", reason.alias("reason"), "v")
 
 
 def data_values_quarantine(data_values: DataFrame, variables: DataFrame) -> DataFrame:
@@ -40,8 +40,7 @@ def data_values_clean(data_values: DataFrame, variables: DataFrame) -> DataFrame
 
 def counted_values(data_values: DataFrame) -> DataFrame:
     """Finite numeric values with exact repeats of (variable, entity, year, value) removed."""
-    v = parse_value(F.col("value"))
-    return data_values.select(*KEY, v.alias("v")).filter(F.col("v").isNotNull()).distinct()
+    return with_parsed(data_values.select(*KEY, "value")).filter(F.col("v").isNotNull()).select(*KEY, "v").distinct()
 
 
 def variable_statistics(data_values: DataFrame) -> DataFrame:
@@ -214,7 +213,7 @@ def _select_ranks(vals: DataFrame, targets: DataFrame, group_limit: int, fanout:
 
 def value_outliers(clean: DataFrame, min_rows: int = 10, threshold: float = 5.0, group_limit: int = 200_000) -> DataFrame:
     """Values further than ``threshold`` median absolute deviations from their variable's median."""
-    rows = valued(clean).select("variableId", "entityId", "year", "value")
+    rows = cut_lineage(valued(clean).select("variableId", "entityId", "year", "value"))
     sizes = rows.groupBy("variableId").agg(F.count(F.lit(1)).alias("cnt")).filter(F.col("cnt") >= min_rows)
     eligible = rows.join(broadcast_if_small(sizes.select("variableId")), "variableId", "left_semi")
     med = cut_lineage(exact_medians(eligible, "variableId", "value", group_limit))
