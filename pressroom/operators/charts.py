@@ -177,5 +177,15 @@ def browse_table(df: DataFrame, order: list[Column], limit: int = ROW_LIMIT) ->
     return df.orderBy(*order).limit(limit)
 
 
+def browse_by_hint(df: DataFrame, table: str, limit: int = ROW_LIMIT) -> DataFrame:
+    """Browse any catalog table in its default order (its sort key descending, then the other
+    columns as tie-breakers), capped at the row limit."""
+    from pressroom.operators.metadata import TABLE_HINTS
+
+    key = TABLE_HINTS[table]["sort"]
+    rest = [F.col(c).asc_nulls_first() for c in df.columns if c != key]
+    return browse_table(df, [F.col(key).desc(), *rest], limit)
+
+
 def browse_charts(charts: DataFrame, limit: int = ROW_LIMIT) -> DataFrame:
     return browse_table(charts.select("id", "slug", "title"), [F.col("id").desc()], limit)

@@ -73,3 +73,49 @@ def foreign_key_urls(variables: DataFrame, chart_tags: DataFrame, db: str = "cat
         F.regexp_extract("path", r"/([^/]*)$", 1).alias("idPart"),
         foreign_key_url(F.col("path")).alias("url"),
     )
+
+
+# URL template per column key, for decorating result tables.  A key is ".table.column" or
+# ".column"; the table form is tried first.  {v} is the cell value, unencoded.
+COLUMN_URL_RULES = {
+    ".charts.slug": SITE + "/grapher/{id}",
+    ".slug": SITE + "/grapher/{id}",
+    ".chartSlug": SITE + "/grapher/{id}",
+    ".grapherSlug": SITE + "/grapher/{id}",
+    ".charts.id": ADMIN + "/admin/charts/{id}/edit",
+    ".chartId": ADMIN + "/admin/charts/{id}/edit",
+    ".grapherId": ADMIN + "/admin/charts/{id}/edit",
+    ".variables.id": ADMIN + "/admin/variables/{id}",
+    ".variableId": ADMIN + "/admin/variables/{id}",
+    ".datasets.id": ADMIN + "/admin/datasets/{id}",
+    ".datasetId": ADMIN + "/admin/datasets/{id}",
+    ".tags.id": ADMIN + "/admin/tags/{id}",
+    ".tagId": ADMIN + "/admin/tags/{id}",
+    ".posts.slug": SITE + "/{id}",
+    ".posts_gdocs.slug": SITE + "/{id}",
+    ".postSlug": SITE + "/{id}",
+    ".posts_unified.slug": SITE + "/{id}",
+    ".posts_unified_with_content.slug": SITE + "/{id}",
+    ".posts_gdocs.id": ADMIN + "/admin/gdocs/{id}/preview",
+}
+
+
+def url_rule(table: str, column: str) -> str | None:
+    """Template for a column of a table, table-qualified key first; None when no rule applies."""
+    return COLUMN_URL_RULES.get(f".{table}.{column}") or COLUMN_URL_RULES.get(f".{column}")
+
+
+def with_entity_urls(df: DataFrame, table: str, suffix: str = "_url") -> DataFrame:
+    """Adds ``<column>_url`` for every column a URL rule recognises; blank values get no URL.
+
+    Rules are resolved once on the driver from the column names, so the result is one projection
+    of literal concatenations.
+    """
+    out = df
+    for column in df.columns:
+        tpl = url_rule(table, column)
+        if tpl is None:
+            continue
+        v = F.col(column).cast("string")
+        out = out.withColumn(column + suffix, F.when(v.isNotNull() & (strip_space(v) != ""), _template(tpl, v)))
+    return out
