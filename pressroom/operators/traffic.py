@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressroom.functions.times import micros
-from pressroom.functions.urls import grapher_slug, is_bot, site_path, strip_space
+from pressroom.functions.urls import SITE_HOSTS, grapher_slug, is_bot, is_http, site_path, strip_space, url_host
 
 # Inactivity that ends a browsing session.
 SESSION_GAP_SECONDS = 30 * 60
@@ -169,3 +169,18 @@ def chart_popularity(charts: DataFrame, chart_views: DataFrame, embed_counts: Da
 
 def chart_path_slug(path_col) -> F.Column:
     return grapher_slug(path_col)
+
+
+def referrer_domains(pageviews: DataFrame) -> DataFrame:
+    """Where human visitors to the site come from: views and visitors per referring domain.
+
+    The domain is the referrer's host, lower-cased with one leading 'www.' removed; views without
+    an http(s) referrer count under a NULL domain (direct visits).  ``isInternal`` marks the site's
+    own pages, so navigation inside the site can be told apart from outside traffic.
+    """
+    v = site_views(pageviews, ("referrer", "visitorId"))
+    host = F.when(F.coalesce(is_http(F.col("referrer")), F.lit(False)), url_host(F.col("referrer")))
+    domain = F.nullif(F.regexp_replace(host, r"^www\.", ""), F.lit(""))
+    v = v.select(domain.alias("domain"), "visitorId")
+    g = v.groupBy("domain").agg(F.count(F.lit(1)).alias("views"), F.count_distinct("visitorId").alias("visitors"))
+    return g.select("domain", F.coalesce(F.col("domain").isin(*[h.removeprefix("www.") for h in SITE_HOSTS]), F.lit(False)).alias("isInternal"), "views", "visitors")

@@ -57,3 +57,7 @@ def chart_popularity(spark, root):
     embeds = links.all_chart_embeds(links.post_charts(c.posts), links.gdoc_chart_embeds(current))
     views = traffic.chart_views_resolved(c.pageviews, lookup)
     return traffic.chart_popularity(c.charts, views, links.chart_embed_counts(embeds, lookup, c.charts))
+
+
+def referrer_domains(spark, root):
+    return traffic.referrer_domains(Catalog(spark, root).pageviews)

@@ -7,6 +7,8 @@ from pressroom.plans.catalog_sql import (
     CHART_SLUG_LOOKUP,
     GDOCS_CURRENT,
     POSTS_UNIFIED,
+    host_sql,
+    scheme_sql,
     site_path_sql,
 )
 
@@ -112,3 +114,12 @@ FROM ({SITE_VIEWS}) GROUP BY 1, 2, 3
 """
 
 GDOCS_REVISION_STREAM = GDOCS_CURRENT
+
+REFERRER_DOMAINS = f"""
+WITH v AS (
+  SELECT CASE WHEN {scheme_sql('referrer')} IN ('http', 'https') THEN nullif(regexp_replace({host_sql('referrer')}, '^www\\.', ''), '') END AS domain, visitorId
+  FROM ({HUMAN_VIEWS})
+)
+SELECT domain, coalesce(domain = 'site.example.org', false) AS isInternal, count(*) AS views, count(DISTINCT visitorId) AS visitors
+FROM v GROUP BY domain
+"""

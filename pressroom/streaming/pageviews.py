@@ -70,11 +70,12 @@ def daily_counts(stream: DataFrame, views_root: str, daily_root: str, checkpoint
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = new_views(batch, batch_id, views_root)
-        write_batch(fresh, views_root, batch_id)
-        stored = read_batches(spark, views_root, before=batch_id + 1).withColumn("day", F.to_date("ts"))
-        touched = spark.read.parquet(f"{views_root}/batch={batch_id}").select(F.to_date("ts").alias("day")).distinct()
-        v = stored.join(F.broadcast(touched), "day", "left_semi").withColumn("path", site_path(F.col("url")))
+        fresh = new_views(batch, batch_id, views_root).withColumn("day", F.to_date("ts"))
+        fresh.write.mode("overwrite").partitionBy("day").parquet(f"{views_root}/batch={batch_id}")
+        touched = spark.read.parquet(f"{views_root}/batch={batch_id}").select("day").distinct()
+        days = [r.day for r in touched.collect()]
+        stored = read_batches(spark, views_root, before=batch_id + 1).filter(F.col("day").isin(days))
+        v = stored.withColumn("path", site_path(F.col("url")))
         counts = v.filter(F.col("path").isNotNull()).groupBy("day", "path").agg(
             F.count(F.lit(1)).alias("views"), F.count_distinct("visitorId").alias("visitors")
         )
