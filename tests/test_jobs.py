@@ -29,6 +29,7 @@ def split_files(table: pa.Table, folder, parts: int, prefix: str):
     for i in range(parts):
         p = os.path.join(folder, f"{prefix}-{i:03d}.parquet")
         pq.write_table(table.slice(bounds[i], bounds[i + 1] - bounds[i]), p)
+        os.utime(p, (1_800_000_000 + 60 * i, 1_800_000_000 + 60 * i))
         paths.append(p)
     return paths
 

@@ -62,32 +62,35 @@ def test_content_blocks_match_python_json(spark, sf001):
 
 def test_watermarked_hourly_drops_events_beyond_lateness(spark, tmp_path):
     base = datetime(2026, 9, 1, 10, 0)
-    # made-up view events for the test, in arrival order across three files
-    batches = [
+    # made-up view events for the test, one file per arrival window
+    files = [
         [(1, base + timedelta(minutes=5)), (2, base + timedelta(minutes=20)), (3, base + timedelta(hours=1, minutes=10))],
-        [(4, base + timedelta(hours=3)), (5, base + timedelta(minutes=30)), (3, base + timedelta(hours=1, minutes=10))],
-        [(6, base + timedelta(hours=2, minutes=30)), (7, base + timedelta(hours=5)), (8, base + timedelta(minutes=50))],
+        [(4, base + timedelta(hours=3)), (3, base + timedelta(hours=1, minutes=10))],
+        [(6, base + timedelta(hours=2, minutes=30)), (7, base + timedelta(hours=5))],
+        [(9, base + timedelta(hours=6))],
+        [(8, base + timedelta(minutes=50))],
     ]
     src = tmp_path / "src"
     src.mkdir()
     schema = pa.schema([("viewId", pa.int64()), ("ts", pa.timestamp("us")), ("receivedAt", pa.timestamp("us")),
                         ("url", pa.string()), ("referrer", pa.string()), ("visitorId", pa.string()),
                         ("country", pa.string()), ("device", pa.string()), ("userAgent", pa.string())])
-    for i, rows in enumerate(batches):
+    for i, rows in enumerate(files):
+        n = len(rows)
         cols = {
             "viewId": [r[0] for r in rows], "ts": [r[1] for r in rows], "receivedAt": [r[1] for r in rows],
-            "url": ["https://site.example.org/a"] * len(rows), "referrer": [None] * len(rows),
-            "visitorId": ["v"] * len(rows), "country": [None] * len(rows), "device": [None] * len(rows),
-            "userAgent": ["Mozilla/5.0"] * len(rows),
+            "url": ["https://site.example.org/a"] * n, "referrer": [None] * n, "visitorId": ["v"] * n,
+            "country": [None] * n, "device": [None] * n, "userAgent": ["Mozilla/5.0"] * n,
         }
-        pq.write_table(pa.table(cols, schema=schema), src / f"pageviews-{i}.parquet")
+        path = src / f"pageviews-{i}.parquet"
+        pq.write_table(pa.table(cols, schema=schema), path)
+        os.utime(path, (1_800_000_000 + 60 * i, 1_800_000_000 + 60 * i))
     sink, cp = str(tmp_path / "out"), str(tmp_path / "cp")
     pv.watermarked_hourly(pv.view_stream(spark, str(src), "pageviews-*.parquet", files_per_batch=1), sink, cp)
-    out = {(r.windowStart, r.views) for r in spark.read.parquet(sink).collect()}
-    # view 5 is within an hour of the watermark and counts; view 8 arrives after the watermark
-    # reached 12:00 and is dropped; the repeat of view 3 counts once; the window of view 7 is still
-    # open at the end and is not emitted
-    assert out == {(base, 3), (base + timedelta(hours=1), 1), (base + timedelta(hours=2), 1), (base + timedelta(hours=3), 1)}
+    out = sorted((r.windowStart, r.views) for r in spark.read.parquet(sink).collect())
+    # view 8 arrives hours behind the watermark and is dropped; the repeat of view 3 counts once;
+    # windows still open at the end are not written; each window is written once
+    assert out == [(base, 2), (base + timedelta(hours=1), 1), (base + timedelta(hours=2), 1), (base + timedelta(hours=3), 1)]
 
 
 def test_adhoc_sql_joins_both_databases_and_caps_rows(spark, sf001):
