@@ -47,19 +47,23 @@ def link_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: fl
         return base.select(F.col("node").alias("slug"), F.lit(0.0).alias("rank"), "inLinks", "outLinks")
     weights = cut_lineage(edges.join(out_deg.withColumnRenamed("node", "src"), "src").select("src", "dst", (1.0 / F.col("outLinks")).alias("w")))
     ranks = cut_lineage(base.select("node", "outLinks", F.lit(1.0 / n).alias("rank")))
+    dangling = ranks.filter(F.col("outLinks") == 0).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_rounds):
-        dangling = ranks.filter(F.col("outLinks") == 0).agg(F.sum("rank")).first()[0] or 0.0
         contrib = (
             weights.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
         )
         teleport = (1.0 - damping) / n + damping * dangling / n
-        new = ranks.join(contrib, "node", "left").select(
-            "node", "outLinks", (F.lit(teleport) + damping * F.coalesce("c", F.lit(0.0))).alias("rank"), F.col("rank").alias("old")
+        new = cut_lineage(
+            ranks.join(contrib, "node", "left").select(
+                "node", "outLinks", (F.lit(teleport) + damping * F.coalesce("c", F.lit(0.0))).alias("rank"), F.col("rank").alias("old")
+            )
         )
-        new = cut_lineage(new)
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        delta, dangling = new.agg(
+            F.sum(F.abs(F.col("rank") - F.col("old"))), F.sum(F.when(F.col("outLinks") == 0, F.col("rank")))
+        ).first()
+        dangling = dangling or 0.0
         ranks = new.drop("old")
         if delta < tol:
             break
