@@ -13,7 +13,8 @@ def tag_ancestors(tags: DataFrame, max_depth: int = 10_000) -> DataFrame:
 
     Each round extends every open chain by one parent; a chain ends at a missing parent or
     before it would revisit a tag already on it, so cycles terminate.  Rounds equal the depth of
-    the deepest chain; the frontier is checkpointed each round to keep plans short.
+    the deepest chain.  Each round's frontier is cached for the next; every eighth round it is
+    checkpointed instead, which keeps plans short on deep trees.
     """
     ids = tags.select(F.col("id").alias("pid"))
     edges = (
@@ -23,6 +24,7 @@ def tag_ancestors(tags: DataFrame, max_depth: int = 10_000) -> DataFrame:
         .select("child", F.col("pid").alias("parent"))
         .distinct()
     )
+    edges = edges.persist()
     frontier = cut_lineage(
         edges.select(
             F.col("child").alias("tagId"), F.col("parent").alias("ancestorId"), F.lit(1).alias("depth"),
@@ -30,7 +32,7 @@ def tag_ancestors(tags: DataFrame, max_depth: int = 10_000) -> DataFrame:
         )
     )
     result = [frontier.drop("path")]
-    for _ in range(max_depth):
+    for depth in range(2, max_depth + 2):
         step = (
             frontier.join(edges, frontier["ancestorId"] == edges["child"])
             .filter(~F.array_contains("path", F.col("parent")))
@@ -39,8 +41,8 @@ def tag_ancestors(tags: DataFrame, max_depth: int = 10_000) -> DataFrame:
                 F.concat("path", F.array("parent")).alias("path"),
             )
         )
-        frontier = cut_lineage(step)
-        if frontier.limit(1).count() == 0:
+        frontier = cut_lineage(step) if depth % 8 == 0 else step.persist()
+        if frontier.count() == 0:
             break
         result.append(frontier.drop("path"))
     out = result[0]

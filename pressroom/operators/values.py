@@ -139,7 +139,7 @@ def exact_medians(values: DataFrame, key: str, col: str, group_limit: int = 200_
     n = vals.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
     ranks = n.select(
         "k", "n", F.floor((F.col("n") - 1) / 2).cast("long").alias("rlo"), F.floor(F.col("n") / 2).cast("long").alias("rhi")
-    )
+    ).persist()
     small_keys = ranks.filter(F.col("n") <= group_limit)
     w = Window.partitionBy("k").orderBy("x")
     ranked = vals.join(small_keys, "k").withColumn("pos", F.row_number().over(w) - 1)
@@ -213,12 +213,12 @@ def _select_ranks(vals: DataFrame, targets: DataFrame, group_limit: int, fanout:
 
 def value_outliers(clean: DataFrame, min_rows: int = 10, threshold: float = 5.0, group_limit: int = 200_000) -> DataFrame:
     """Values further than ``threshold`` median absolute deviations from their variable's median."""
-    rows = cut_lineage(valued(clean).select("variableId", "entityId", "year", "value"))
+    rows = valued(clean).select("variableId", "entityId", "year", "value").persist()
     sizes = rows.groupBy("variableId").agg(F.count(F.lit(1)).alias("cnt")).filter(F.col("cnt") >= min_rows)
     eligible = rows.join(broadcast_if_small(sizes.select("variableId")), "variableId", "left_semi")
-    med = cut_lineage(exact_medians(eligible, "variableId", "value", group_limit))
+    med = exact_medians(eligible, "variableId", "value", group_limit).persist()
     dev = eligible.join(broadcast_if_small(med), "variableId").withColumn("dev", F.abs(F.col("value") - F.col("median")))
-    mad = cut_lineage(exact_medians(dev, "variableId", "dev", group_limit).withColumnRenamed("median", "mad"))
+    mad = exact_medians(dev, "variableId", "dev", group_limit).withColumnRenamed("median", "mad").persist()
     scored = dev.join(broadcast_if_small(mad), "variableId").filter((F.col("mad") > 0) & (F.col("dev") > threshold * F.col("mad")))
     return scored.select(
         "variableId", "entityId", "year", "value", "median", "mad", (F.col("dev") / F.col("mad")).alias("score")

@@ -64,14 +64,15 @@ def read_views(spark: SparkSession, views_root: str) -> DataFrame:
 def daily_counts(stream: DataFrame, views_root: str, daily_root: str, checkpoint: str):
     """Views and distinct visitors per (event day, site path), updated as late events arrive.
 
-    Each batch stores its new views, then recounts only the days those views fall on, from all
-    stored views of those days, and writes the recounted days under its own batch id.  The table
+    Each batch stores its new views sorted by day (so Parquet statistics let later reads skip
+    other days), then recounts only the days those views fall on, from all stored views of those
+    days, and writes the recounted days under its own batch id.  The table
     holds, for each day, the rows written by the latest batch that touched it.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = new_views(batch, batch_id, views_root).withColumn("day", F.to_date("ts"))
-        fresh.write.mode("overwrite").partitionBy("day").parquet(f"{views_root}/batch={batch_id}")
+        fresh = new_views(batch, batch_id, views_root).withColumn("day", F.to_date("ts")).sortWithinPartitions("day")
+        write_batch(fresh, views_root, batch_id)
         touched = spark.read.parquet(f"{views_root}/batch={batch_id}").select("day").distinct()
         days = [r.day for r in touched.collect()]
         stored = read_batches(spark, views_root, before=batch_id + 1).filter(F.col("day").isin(days))
