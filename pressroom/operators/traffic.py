@@ -3,6 +3,8 @@
 The log holds redelivered events, so every job first keeps each viewId's earliest delivery.  That
 is a min over a struct led by (receivedAt, ts, url): an order-independent aggregate that combines
 partially before its shuffle.  Only the columns a job needs travel through that shuffle.
+Views are the large, skewed side of every join here (one page can draw a large share of all
+views), so catalog lookups are broadcast after a size check rather than shuffled by page.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressroom.functions.times import micros
+from pressroom.operators.common import broadcast_if_small
 from pressroom.functions.urls import SITE_HOSTS, grapher_slug, is_bot, is_http, site_path, strip_space, url_host
 
 # Inactivity that ends a browsing session.
@@ -128,7 +131,7 @@ def chart_views_resolved(pageviews: DataFrame, lookup: DataFrame) -> DataFrame:
     v = site_views(pageviews, ("visitorId",))
     slug = F.when(F.col("path").startswith("grapher/"), F.regexp_extract("path", r"^grapher/([^/]*)", 1))
     v = v.withColumn("slug", slug).filter(F.col("slug").isNotNull())
-    return v.join(lookup.select("slug", "chartId"), "slug").groupBy("chartId").agg(
+    return v.join(broadcast_if_small(lookup.select("slug", "chartId")), "slug").groupBy("chartId").agg(
         F.count(F.lit(1)).alias("views"), F.count_distinct("visitorId").alias("visitors")
     )
 
@@ -137,7 +140,7 @@ def post_views_by_type(pageviews: DataFrame, unified: DataFrame) -> DataFrame:
     """Human views per page type of the unified post whose slug equals the viewed path."""
     types = unified.filter(F.col("slug").isNotNull()).select(F.col("slug").alias("path"), "type").distinct()
     v = site_views(pageviews, ("visitorId",)).select("viewId", "path", "visitorId")
-    return v.join(types, "path").groupBy("type").agg(
+    return v.join(broadcast_if_small(types), "path").groupBy("type").agg(
         F.count(F.lit(1)).alias("views"), F.count_distinct("visitorId").alias("visitors")
     )
 
@@ -153,7 +156,8 @@ def tag_views(pageviews: DataFrame, unified: DataFrame, post_tags: DataFrame, ta
         .distinct()
     )
     v = site_views(pageviews).select("viewId", "path")
-    hits = v.join(legacy, "path").join(post_tag, "postId").select("tagId", "tagName", "viewId", "postId")
+    tagged = legacy.join(post_tag, "postId")
+    hits = v.join(broadcast_if_small(tagged), "path").select("tagId", "tagName", "viewId", "postId")
     return hits.groupBy("tagId", "tagName").agg(
         F.count_distinct("viewId").alias("views"), F.count_distinct("postId").alias("posts")
     )
