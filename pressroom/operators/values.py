@@ -127,7 +127,7 @@ def variables_missing_statistics(variables: DataFrame, data_values: DataFrame, c
     )
 
 
-def exact_medians(values: DataFrame, key: str, col: str, group_limit: int = 200_000, fanout: int = 64) -> DataFrame:
+def exact_medians(values: DataFrame, key: str, col: str, group_limit: int = 1_000_000, fanout: int = 64) -> DataFrame:
     """Exact median of ``col`` per ``key`` (mean of the two middle values for an even count).
 
     Groups of at most ``group_limit`` rows are ranked with a window.  Larger groups are narrowed
@@ -165,8 +165,7 @@ def _select_ranks(vals: DataFrame, targets: DataFrame, group_limit: int, fanout:
     )
     found = []
     for _ in range(64):
-        st = F.broadcast(state)
-        cand = vals.join(st, "k").filter(
+        cand = vals.join(broadcast_if_small(state), "k").filter(
             (F.col("lo").isNull() | (F.col("x") > F.col("lo"))) & (F.col("hi").isNull() | (F.col("x") <= F.col("hi")))
         )
         sizes = cut_lineage(
@@ -177,7 +176,7 @@ def _select_ranks(vals: DataFrame, targets: DataFrame, group_limit: int, fanout:
         finish = sized.filter((F.col("m") <= group_limit) & (F.col("mn") != F.col("mx"))).select("k", "r", "below")
         w = Window.partitionBy("k", "r").orderBy("x")
         found.append(
-            cand.join(F.broadcast(finish), ["k", "r", "below"])
+            cand.join(broadcast_if_small(finish), ["k", "r", "below"])
             .withColumn("pos", F.row_number().over(w) - 1)
             .filter(F.col("pos") == F.col("r") - F.col("below"))
             .select("k", "r", "x")
@@ -185,9 +184,9 @@ def _select_ranks(vals: DataFrame, targets: DataFrame, group_limit: int, fanout:
         refine = cut_lineage(sized.filter((F.col("m") > group_limit) & (F.col("mn") != F.col("mx"))).drop("m", "mn", "mx"))
         if refine.count() == 0:
             break
-        rest = cand.join(F.broadcast(refine.select("k", "r")), ["k", "r"], "left_semi")
+        rest = cand.join(broadcast_if_small(refine.select("k", "r")), ["k", "r"], "left_semi")
         bounds = rest.groupBy("k", "r").agg(F.percentile_approx("x", fractions, 10000).alias("b"))
-        bucketed = rest.join(F.broadcast(bounds), ["k", "r"]).select(
+        bucketed = rest.join(broadcast_if_small(bounds, 200_000), ["k", "r"]).select(
             "k", "r", F.size(F.filter("b", lambda e: e < F.col("x"))).alias("bi")
         )
         hist = bucketed.groupBy("k", "r", "bi").agg(F.count(F.lit(1)).alias("c"))
@@ -211,7 +210,7 @@ def _select_ranks(vals: DataFrame, targets: DataFrame, group_limit: int, fanout:
     return out
 
 
-def value_outliers(clean: DataFrame, min_rows: int = 10, threshold: float = 5.0, group_limit: int = 200_000) -> DataFrame:
+def value_outliers(clean: DataFrame, min_rows: int = 10, threshold: float = 5.0, group_limit: int = 1_000_000) -> DataFrame:
     """Values further than ``threshold`` median absolute deviations from their variable's median."""
     rows = valued(clean).select("variableId", "entityId", "year", "value").persist()
     sizes = rows.groupBy("variableId").agg(F.count(F.lit(1)).alias("cnt")).filter(F.col("cnt") >= min_rows)
