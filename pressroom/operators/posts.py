@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressroom.functions import jsonx
-from pressroom.functions.text import WORD_RE, html_to_markdown, word_count
+from pressroom.functions.text import html_to_markdown, word_count
 from pressroom.functions.urls import strip_space
 
 CURRENT_COLUMNS = ("id", "revisionId", "slug", "title", "type", "published", "publishedAt", "updatedAt")

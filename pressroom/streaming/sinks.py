@@ -9,7 +9,6 @@ only batches the stream has committed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pressroom.sources.snapshot import _fs
 
@@ -27,14 +26,29 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def read_batches(spark: SparkSession, root: str, before: int | None = None, schema: str | None = None) -> DataFrame | None:
-    """All batch folders under ``root`` (those with id below ``before`` when given), or None."""
+def complete_batches(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
+    """Paths of batch folders whose write finished (Spark's success marker is present)."""
     if not exists(spark, root):
-        return None
+        return []
     p, fs = _fs(spark, root)
-    if not any(s.getPath().getName().startswith("batch=") for s in fs.listStatus(p)):
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith("batch=")):
+            continue
+        if before is not None and int(name.split("=", 1)[1]) >= before:
+            continue
+        if fs.exists(jvm_path(status.getPath(), "_SUCCESS")):
+            out.append(status.getPath().toString())
+    return sorted(out)
+
+
+def read_batches(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """Rows of the completely written batch folders under ``root`` (ids below ``before`` when
+    given), with their ``batch`` id; None when there are none.  A folder still being written, or
+    left half-written by a crash, is not read; its batch is replayed and rewritten on restart."""
+    paths = complete_batches(spark, root, before)
+    if not paths:
         return None
-    df = spark.read.option("basePath", root).parquet(f"{root.rstrip('/')}/batch=*")
-    if before is not None:
-        df = df.filter(F.col("batch") < before)
-    return df
+    return spark.read.option("basePath", root).parquet(*paths)
