@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressroom.operators.values import counted_values, variable_statistics
-from pressroom.sources.snapshot import MANIFEST, _fs, _read_text, _write_text
+from pressroom.sources.snapshot import MANIFEST, hadoop_fs, read_text, write_text
 
 STAT_COLUMNS = ["variableId", "nValues", "nEntities", "minYear", "maxYear", "minValue", "maxValue", "meanValue", "stddevValue"]
 
@@ -30,13 +30,13 @@ def fingerprints(data_values: DataFrame) -> DataFrame:
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
-    p, fs = _fs(spark, f"{root}/versions")
+    p, fs = hadoop_fs(spark, f"{root}/versions")
     if not fs.exists(p):
         return []
     out = []
     for s in fs.listStatus(p):
         name = s.getPath().getName()
-        if name.isdigit() and _read_text(spark, f"{root}/versions/{name}/{MANIFEST}") is not None:
+        if name.isdigit() and read_text(spark, f"{root}/versions/{name}/{MANIFEST}") is not None:
             out.append(int(name))
     return sorted(out)
 
@@ -68,6 +68,6 @@ def refresh_statistics(spark: SparkSession, data_values: DataFrame, root: str) -
     version = f"{(versions[-1] + 1) if versions else 1:08d}"
     folder = f"{root}/versions/{version}"
     table.write.mode("overwrite").parquet(f"{folder}/statistics.parquet")
-    _write_text(spark, f"{folder}/{MANIFEST}", json.dumps({"version": version}))
+    write_text(spark, f"{folder}/{MANIFEST}", json.dumps({"version": version}))
     fp.unpersist()
     return spark.read.parquet(f"{folder}/statistics.parquet").select(*STAT_COLUMNS)

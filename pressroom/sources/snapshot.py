@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 MANIFEST = "_MANIFEST"
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    p, fs = _fs(spark, path)
+def read_text(spark: SparkSession, path: str) -> str | None:
+    p, fs = hadoop_fs(spark, path)
     if not fs.exists(p):
         return None
     stream = fs.open(p)
@@ -39,9 +39,9 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file through the cluster file system: to a temporary name, then rename."""
-    p, fs = _fs(spark, path)
+    p, fs = hadoop_fs(spark, path)
     tmp = spark._jvm.org.apache.hadoop.fs.Path(path + ".tmp")
     out = fs.create(tmp, True)
     try:
@@ -64,7 +64,7 @@ def publish_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: st
     its recorded counts are returned, so re-running a finished publish changes nothing.
     """
     folder = version_path(root, version)
-    done = _read_text(spark, f"{folder}/{MANIFEST}")
+    done = read_text(spark, f"{folder}/{MANIFEST}")
     if done is not None:
         return [(r["relation"], r["nRows"]) for r in json.loads(done)["relations"]]
     counts = []
@@ -73,13 +73,13 @@ def publish_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: st
         df.write.mode("overwrite").parquet(target)
         counts.append((name, spark.read.parquet(target).count()))
     manifest = {"version": version, "relations": [{"relation": n, "nRows": c} for n, c in counts]}
-    _write_text(spark, f"{folder}/{MANIFEST}", json.dumps(manifest))
+    write_text(spark, f"{folder}/{MANIFEST}", json.dumps(manifest))
     return counts
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     """Folder of the newest committed version under ``root``, or None."""
-    p, fs = _fs(spark, f"{root.rstrip('/')}/versions")
+    p, fs = hadoop_fs(spark, f"{root.rstrip('/')}/versions")
     if not fs.exists(p):
         return None
     committed = []
@@ -95,7 +95,7 @@ def open_snapshot(spark: SparkSession, root: str, prefix: str = "") -> dict[str,
     folder = latest_snapshot(spark, root)
     if folder is None:
         raise FileNotFoundError(f"no committed snapshot under {root}")
-    manifest = json.loads(_read_text(spark, f"{folder}/{MANIFEST}"))
+    manifest = json.loads(read_text(spark, f"{folder}/{MANIFEST}"))
     frames = {}
     for r in manifest["relations"]:
         df = spark.read.parquet(f"{folder}/{r['relation']}.parquet")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pressroom.sources.snapshot import _fs
+from pressroom.sources.snapshot import hadoop_fs
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -22,7 +22,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
+    p, fs = hadoop_fs(spark, path)
     return bool(fs.exists(p))
 
 
@@ -30,7 +30,7 @@ def complete_batches(spark: SparkSession, root: str, before: int | None = None)
     """Paths of batch folders whose write finished (Spark's success marker is present)."""
     if not exists(spark, root):
         return []
-    p, fs = _fs(spark, root)
+    p, fs = hadoop_fs(spark, root)
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path
     out = []
     for status in fs.listStatus(p):
