@@ -19,7 +19,6 @@ SCHEME_RE = r"^([A-Za-z][A-Za-z0-9+.-]*):"
 AUTHORITY_RE = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)"
 PATH_RE = r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)"
 EDGE_SLASHES_RE = r"^/+|/+$"
-EDGE_SPACE_RE = r"^\s+|\s+$"
 
 
 def _c(col) -> Column:

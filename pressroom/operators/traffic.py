@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pressroom.functions.times import micros
 from pressroom.operators.common import broadcast_if_small
-from pressroom.functions.urls import SITE_HOSTS, grapher_slug, is_bot, is_http, site_path, strip_space, url_host
+from pressroom.functions.urls import SITE_HOSTS, is_bot, is_http, site_path, strip_space, url_host
 
 # Inactivity that ends a browsing session.
 SESSION_GAP_SECONDS = 30 * 60
@@ -171,10 +171,6 @@ def chart_popularity(charts: DataFrame, chart_views: DataFrame, embed_counts: Da
     return out.select("chartId", "slug", F.coalesce("views", F.lit(0)).alias("views"), F.coalesce("embeds", F.lit(0)).alias("embeds"))
 
 
-def chart_path_slug(path_col) -> F.Column:
-    return grapher_slug(path_col)
-
-
 def referrer_domains(pageviews: DataFrame) -> DataFrame:
     """Where human visitors to the site come from: views and visitors per referring domain.
 

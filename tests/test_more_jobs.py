@@ -98,5 +98,5 @@ def test_adhoc_sql_joins_both_databases_and_caps_rows(spark, sf001):
     assert adhoc.adhoc_sql(spark, sf001).count() > 0
     capped = adhoc.run_sql(spark, "SELECT * FROM data_values CROSS JOIN (SELECT 1 AS one)")
     assert capped.count() == min(6000, spark.table("data_values").count())
-    assert set(SCHEMAS["pageviews"].split(", ")[0].split()) <= {"viewId", "bigint"}
-    assert spark.table("analytics_pageviews").count() == spark.table("analytics_pageviews").count()
+    assert spark.table("analytics_pageviews").count() == spark.read.parquet(os.path.join(sf001, "pageviews.parquet")).count()
+    assert spark.table("analytics_pageviews").columns == [f.split()[0] for f in SCHEMAS["pageviews"].split(", ")]
