@@ -34,7 +34,8 @@ def maintain_current(stream: DataFrame, state_root: str, checkpoint: str):
         best = _newest(batch)
         stored = read_batches(spark, state_root, before=batch_id)
         if stored is not None:
-            prev = _newest(stored.drop("batch")).select(
+            touched = stored.drop("batch").join(best.select("id"), "id", "left_semi")
+            prev = _newest(touched).select(
                 "id", F.struct("updatedAt", "revisionId").alias("old")
             )
             best = best.join(prev, "id", "left").filter(
