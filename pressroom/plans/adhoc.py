@@ -16,7 +16,7 @@ CHART_VIEWS_SQL = """
 SELECT c.id AS chartId, c.slug, c.title, COUNT(*) AS views
 FROM analytics_pageviews v
 JOIN charts c
-  ON c.slug = regexp_extract(v.url, '^[Hh][Tt][Tt][Pp][Ss]?://(?:[Ww][Ww][Ww]\\\\.)?[Ss][Ii][Tt][Ee]\\\\.[Ee][Xx][Aa][Mm][Pp][Ll][Ee]\\\\.[Oo][Rr][Gg]/grapher/([^/?#]+)', 1)
+  ON c.slug = regexp_extract(v.url, '^(?i:https?://(?:www\\.)?site\\.example\\.org)/grapher/([^/?#]+)', 1)
 WHERE NOT (lower(v.userAgent) LIKE '%bot%' OR lower(v.userAgent) LIKE '%spider%'
            OR lower(v.userAgent) LIKE '%crawl%' OR v.userAgent LIKE 'curl/%')
 GROUP BY c.id, c.slug, c.title
