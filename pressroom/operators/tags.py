@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressroom.operators.common import cut_lineage
+from pressroom.operators.common import broadcast_if_small, cut_lineage
 
 
 def tag_ancestors(tags: DataFrame, max_depth: int = 10_000) -> DataFrame:
@@ -24,7 +24,7 @@ def tag_ancestors(tags: DataFrame, max_depth: int = 10_000) -> DataFrame:
         .select("child", F.col("pid").alias("parent"))
         .distinct()
     )
-    edges = edges.persist()
+    edges = broadcast_if_small(edges.persist())
     frontier = cut_lineage(
         edges.select(
             F.col("child").alias("tagId"), F.col("parent").alias("ancestorId"), F.lit(1).alias("depth"),
