@@ -23,7 +23,7 @@ def _newest(df: DataFrame) -> DataFrame:
     return g.select("id", *[F.col(f"r.{c}").alias(c) for c in CURRENT_COLUMNS[1:]])
 
 
-def maintain_current(stream: DataFrame, state_root: str, checkpoint: str):
+def maintain_current(stream: DataFrame, state_root: str, checkpoint: str, once: bool = True):
     """Upsert each batch's newest revision per id into the current-state table.
 
     A revision older than (or equal to) the stored one is ignored, so late and repeated rows change
@@ -43,11 +43,10 @@ def maintain_current(stream: DataFrame, state_root: str, checkpoint: str):
             ).drop("old")
         write_batch(best, state_root, batch_id)
 
-    q = (
-        stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start()
-    )
-    q.awaitTermination()
+    w = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    q = (w.trigger(availableNow=True) if once else w).start()
+    if once:
+        q.awaitTermination()
     return q
 
 

@@ -38,6 +38,8 @@ def new_views(batch: DataFrame, batch_id: int, views_root: str) -> DataFrame:
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, once: bool = True):
+    """Start a foreachBatch query; with ``once`` it drains the available input and stops,
+    otherwise it keeps running and the query handle is returned."""
     w = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if once else w
     q = w.start()
@@ -46,12 +48,12 @@ def _run(stream: DataFrame, handler, checkpoint: str, once: bool = True):
     return q
 
 
-def ingest(stream: DataFrame, views_root: str, checkpoint: str):
+def ingest(stream: DataFrame, views_root: str, checkpoint: str, once: bool = True):
     """Append each view's first delivery to the views table, exactly once across restarts."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(new_views(batch, batch_id, views_root), views_root, batch_id)
 
-    return _run(stream, handle, checkpoint)
+    return _run(stream, handle, checkpoint, once)
 
 
 def read_views(spark: SparkSession, views_root: str) -> DataFrame:
@@ -61,7 +63,7 @@ def read_views(spark: SparkSession, views_root: str) -> DataFrame:
     return df.select(*VIEW_COLUMNS)
 
 
-def daily_counts(stream: DataFrame, views_root: str, daily_root: str, checkpoint: str):
+def daily_counts(stream: DataFrame, views_root: str, daily_root: str, checkpoint: str, once: bool = True):
     """Views and distinct visitors per (event day, site path), updated as late events arrive.
 
     Each batch stores its new views sorted by day (so Parquet statistics let later reads skip
@@ -83,7 +85,7 @@ def daily_counts(stream: DataFrame, views_root: str, daily_root: str, checkpoint
         marks = touched.select("day", F.lit(None).cast("string").alias("path"), F.lit(0).cast("bigint").alias("views"), F.lit(0).cast("bigint").alias("visitors"))
         write_batch(counts.unionByName(marks), daily_root, batch_id)
 
-    return _run(stream, handle, checkpoint)
+    return _run(stream, handle, checkpoint, once)
 
 
 def read_daily(spark: SparkSession, daily_root: str) -> DataFrame:
@@ -98,7 +100,7 @@ def page_kind(path: F.Column) -> F.Column:
     return F.when(path == "", "home").when(path.startswith("grapher/"), "chart").otherwise("page")
 
 
-def hourly_counts(stream: DataFrame, views_root: str, hourly_root: str, checkpoint: str):
+def hourly_counts(stream: DataFrame, views_root: str, hourly_root: str, checkpoint: str, once: bool = True):
     """Views per (event hour, page kind).  Every view is new in exactly one batch, so each batch
     writes the counts of its own new views and the table is their sum."""
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -111,7 +113,7 @@ def hourly_counts(stream: DataFrame, views_root: str, hourly_root: str, checkpoi
         ).agg(F.count(F.lit(1)).alias("views"))
         write_batch(counts, hourly_root, batch_id)
 
-    return _run(stream, handle, checkpoint)
+    return _run(stream, handle, checkpoint, once)
 
 
 def read_hourly(spark: SparkSession, hourly_root: str) -> DataFrame:
@@ -122,7 +124,7 @@ def read_hourly(spark: SparkSession, hourly_root: str) -> DataFrame:
     return g.select("windowStart", (F.col("windowStart") + F.expr("INTERVAL 1 HOUR")).alias("windowEnd"), "kind", F.col("views").cast("bigint"))
 
 
-def watermarked_hourly(stream: DataFrame, sink: str, checkpoint: str, lateness: str = "1 hour"):
+def watermarked_hourly(stream: DataFrame, sink: str, checkpoint: str, lateness: str = "1 hour", once: bool = True):
     """Hourly views per site path with a lateness limit: events more than ``lateness`` behind the
     latest event time are dropped, and each window is written once, when the watermark passes it.
     Deduplication by viewId is bounded by the same watermark, so state stays small."""
@@ -137,10 +139,8 @@ def watermarked_hourly(stream: DataFrame, sink: str, checkpoint: str, lateness:
     out = counts.select(
         from_instant(F.col("window.start")).alias("windowStart"), from_instant(F.col("window.end")).alias("windowEnd"), "path", "views"
     )
-    q = (
-        out.writeStream.outputMode("append").format("parquet")
-        .option("path", sink).option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start()
-    )
-    q.awaitTermination()
+    w = out.writeStream.outputMode("append").format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
+    q = (w.trigger(availableNow=True) if once else w).start()
+    if once:
+        q.awaitTermination()
     return q
