@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from pressroom.operators.common import broadcast_if_small, cut_lineage
 
 
+# Rows per partition of each round's frontier; frontiers are sized from their row count so a small
+# tree is not spread over hundreds of near-empty partitions.
+ROWS_PER_PARTITION = 1_000_000
+
+
 def tag_ancestors(tags: DataFrame, max_depth: int = 10_000) -> DataFrame:
     """All (tagId, ancestorId, depth) pairs of the tag tree, by repeated parent joins.
 
@@ -31,6 +36,7 @@ def tag_ancestors(tags: DataFrame, max_depth: int = 10_000) -> DataFrame:
             F.array("child", "parent").alias("path"),
         )
     )
+    frontier = frontier.coalesce(max(1, -(-frontier.count() // ROWS_PER_PARTITION)))
     result = [frontier.drop("path")]
     for depth in range(2, max_depth + 2):
         step = (
@@ -41,9 +47,11 @@ def tag_ancestors(tags: DataFrame, max_depth: int = 10_000) -> DataFrame:
                 F.concat("path", F.array("parent")).alias("path"),
             )
         )
-        frontier = cut_lineage(step) if depth % 8 == 0 else step.persist()
-        if frontier.count() == 0:
+        kept = cut_lineage(step) if depth % 8 == 0 else step.persist()
+        n = kept.count()
+        if n == 0:
             break
+        frontier = kept.coalesce(max(1, -(-n // ROWS_PER_PARTITION)))
         result.append(frontier.drop("path"))
     out = result[0]
     for r in result[1:]:

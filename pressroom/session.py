@@ -34,18 +34,15 @@ def work_root(spark: SparkSession) -> str:
     next.  Only a local session without either gets a fresh temporary folder, since a machine-local
     folder is useless to executors on other hosts.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
-    if not root:
-        root = sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running pressroom jobs")
         root = tempfile.mkdtemp(prefix="pressroom-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    return sc.getCheckpointDir().rstrip("/") if root is None else root.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
