@@ -31,14 +31,18 @@ PAGE_TYPES = (
 def gdocs_current(gdocs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per GDocs id: the revision with the latest updatedAt, ties to the greatest revisionId.
 
-    A max over a struct led by (updatedAt, revisionId) is order-independent and ignores exact
-    repeats, and it aggregates partially before the shuffle, so a document with very many
-    revisions never lands whole in one task.  ``extra`` carries more columns (the body) along.
+    Each column is taken with ``max_by`` on (updatedAt, revisionId): order-independent, blind to
+    exact repeats (rows equal in id and revisionId are copies), and combined partially before the
+    shuffle, so a document with very many revisions never lands whole in one task.  Because every
+    column is its own aggregate, a consumer that needs only a few columns never shuffles the rest,
+    the document body in particular.  ``extra`` adds more columns (the body, the authors).
     """
-    rest = [c for c in CURRENT_COLUMNS + tuple(extra) if c not in ("id", "updatedAt", "revisionId")]
-    best = F.max(F.struct("updatedAt", "revisionId", *rest)).alias("r")
-    out = gdocs.groupBy("id").agg(best)
-    return out.select("id", *[F.col(f"r.{c}").alias(c) for c in CURRENT_COLUMNS[1:] + tuple(extra)])
+    order = F.struct("updatedAt", "revisionId")
+    cols = [c for c in CURRENT_COLUMNS[1:] + tuple(extra) if c not in ("updatedAt", "revisionId")]
+    aggs = [F.max(order).alias("_key")] + [F.max_by(c, order).alias(c) for c in cols]
+    out = gdocs.groupBy("id").agg(*aggs)
+    out = out.withColumn("revisionId", F.col("_key.revisionId")).withColumn("updatedAt", F.col("_key.updatedAt"))
+    return out.select("id", *CURRENT_COLUMNS[1:], *extra)
 
 
 def published_gdocs(current: DataFrame) -> DataFrame:
