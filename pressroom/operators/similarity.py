@@ -19,6 +19,11 @@ def post_key(df: DataFrame) -> F.Column:
     )
 
 
+def min_hash(shingles: str, seed: int) -> F.Column:
+    """Least hash of a shingle array under the hash function numbered ``seed``."""
+    return F.array_min(F.transform(shingles, lambda h: F.xxhash64(F.lit(seed), h)))
+
+
 def shingle_sets(with_content: DataFrame, k: int = 5) -> DataFrame:
     """(post, shingles): distinct hashes of runs of ``k`` consecutive lower-cased words."""
     words = F.regexp_extract_all(F.lower(F.col("markdown")), F.lit(WORD_RE), 0)
@@ -36,7 +41,7 @@ def near_duplicate_posts(with_content: DataFrame, threshold: float = 0.8, bands:
     s = shingle_sets(with_content).withColumn("sig", F.xxhash64(F.array_sort("sh"))).withColumn("n", F.size("sh"))
     members = s.select("post", "sig")
     reps = s.groupBy("sig").agg(F.min("post").alias("rep"), F.first("sh").alias("sh"), F.first("n").alias("n"))
-    mins = [F.array_min(F.transform("sh", lambda h, i=i: F.xxhash64(F.lit(i), h))) for i in range(bands * rows)]
+    mins = [min_hash("sh", seed) for seed in range(bands * rows)]
     band_keys = F.array(*[F.xxhash64(F.lit(b), *mins[b * rows : (b + 1) * rows]) for b in range(bands)])
     buckets = reps.select("rep", F.posexplode(band_keys).alias("band", "key"))
     a = buckets.select(F.col("rep").alias("ra"), "band", "key")

@@ -207,7 +207,8 @@ def test_near_copies_against_brute_force(spark):
     near = list(base)
     near[60] = "changed"
     far = list(base[:60]) + [rng.choice(vocab) for _ in range(60)]
-    docs = {"a": base, "b": list(base), "c": near, "d": far, "e": [rng.choice(vocab) for _ in range(120)], "f": base[:3]}
+    shifted = base[:10] + base[11:]
+    docs = {"a": base, "b": list(base), "c": near, "d": far, "e": [rng.choice(vocab) for _ in range(120)], "f": base[:3], "g": shifted}
     # made-up post bodies for the test
     rows = [(None, i, " ".join(words)) for i, words in enumerate(docs.values())]
     df = spark.createDataFrame(rows, "gdocId string, wordpressId bigint, markdown string")
@@ -229,6 +230,7 @@ def test_near_copies_against_brute_force(spark):
             if jac < 0.7:
                 assert pair not in got
     assert got[("w:0", "w:1")] == 1.0
+    assert ("w:0", "w:6") in got
 
 
 def test_post_type_model_beats_majority(spark):

@@ -172,3 +172,11 @@ def test_labels_and_tag_bridge(spark):
     assert got == {(1, "Health")}
     lab = metadata.with_labels(bridge, "chartId", charts_df, "charts", "chartTitle").collect()
     assert sorted((r.chartId, r.chartTitle) for r in lab)[-1] == (3, None)
+
+
+def test_min_hash_functions_differ(spark):
+    from pressroom.operators.similarity import min_hash
+
+    df = spark.createDataFrame([(list(range(1, 200)),)], "sh array<bigint>")
+    row = df.select(*[min_hash("sh", s).alias(f"m{s}") for s in range(20)]).collect()[0]
+    assert len(set(row)) == 20
