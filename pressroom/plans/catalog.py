@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pressroom.operators import audit, charts, links, metadata, posts, tags, urls, values
+from pressroom.plans.tables import write_table
+from pressroom.session import new_work_dir
 from pressroom.sources.catalog import Catalog
+from pressroom.streaming import gdocs as gdocs_state
 
 
 def _cat(spark: SparkSession, root: str) -> Catalog:
@@ -34,7 +37,10 @@ def _all_embeds(c: Catalog) -> DataFrame:
 
 # posts
 def gdocs_current(spark, root):
-    return _current(_cat(spark, root))
+    """Upsert every revision row into a current-state table keyed by id and return that table."""
+    state = f"{new_work_dir(spark, 'gdocs_current')}/state"
+    gdocs_state.upsert_revisions(_cat(spark, root).posts_gdocs, 0, state)
+    return gdocs_state.read_current(spark, state)
 
 
 def published_posts(spark, root):
@@ -47,7 +53,7 @@ def legacy_post_types(spark, root):
 
 
 def posts_unified(spark, root):
-    return _unified(_cat(spark, root))
+    return write_table(spark, "posts_unified", _unified(_cat(spark, root)))
 
 
 def posts_unified_with_content(spark, root):
@@ -97,16 +103,16 @@ def gdoc_content_blocks(spark, root):
 
 
 def gdoc_content_validation(spark, root):
-    return posts.gdoc_content_validation(_current(_cat(spark, root), ("content",)))
+    return write_table(spark, "gdoc_content_validation", posts.gdoc_content_validation(_current(_cat(spark, root), ("content",))))
 
 
 # links and embeds
 def post_links(spark, root):
-    return links.post_links(_cat(spark, root).posts)
+    return write_table(spark, "post_links", links.post_links(_cat(spark, root).posts))
 
 
 def post_charts(spark, root):
-    return links.post_charts(_cat(spark, root).posts)
+    return write_table(spark, "post_charts", links.post_charts(_cat(spark, root).posts))
 
 
 def gdoc_chart_embeds(spark, root):
@@ -144,7 +150,7 @@ def external_link_domains(spark, root):
 
 def charts_broken_origin_url(spark, root):
     c = _cat(spark, root)
-    return links.charts_broken_origin_url(c.charts, _unified(c))
+    return write_table(spark, "charts_broken_origin_url", links.charts_broken_origin_url(c.charts, _unified(c)))
 
 
 def related_charts(spark, root):
@@ -163,7 +169,7 @@ def chart_config_fields(spark, root):
 
 
 def chart_config_validation(spark, root):
-    return charts.chart_config_validation(_cat(spark, root).charts)
+    return write_table(spark, "chart_config_validation", charts.chart_config_validation(_cat(spark, root).charts))
 
 
 def chart_dimensions(spark, root):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pressroom.operators import refresh, values
+from pressroom.plans.tables import write_table
 from pressroom.session import new_work_dir
 from pressroom.sources.catalog import Catalog
 
@@ -13,15 +14,15 @@ def _clean(c: Catalog):
 
 def data_values_quarantine(spark, root):
     c = Catalog(spark, root)
-    return values.data_values_quarantine(c.data_values, c.variables)
+    return write_table(spark, "data_values_quarantine", values.data_values_quarantine(c.data_values, c.variables))
 
 
 def data_values_clean(spark, root):
-    return _clean(Catalog(spark, root))
+    return write_table(spark, "data_values_clean", _clean(Catalog(spark, root)))
 
 
 def variable_statistics(spark, root):
-    return values.variable_statistics(Catalog(spark, root).data_values)
+    return write_table(spark, "variable_statistics", values.variable_statistics(Catalog(spark, root).data_values))
 
 
 def latest_values(spark, root):

@@ -23,6 +23,24 @@ def _newest(df: DataFrame) -> DataFrame:
     return g.select("id", *[F.col(f"r.{c}").alias(c) for c in CURRENT_COLUMNS[1:]])
 
 
+def upsert_revisions(rows: DataFrame, batch_id: int, state_root: str) -> None:
+    """Upsert the newest revision per id among ``rows`` into the current-state table.
+
+    Only ids whose stored revision is older are written, under this batch id; replaying the same
+    rows, or rows older than the stored ones, writes nothing new.
+    """
+    spark = rows.sparkSession
+    best = _newest(rows)
+    stored = read_batches(spark, state_root, before=batch_id)
+    if stored is not None:
+        touched = stored.drop("batch").join(best.select("id"), "id", "left_semi")
+        prev = _newest(touched).select("id", F.struct("updatedAt", "revisionId").alias("old"))
+        best = best.join(prev, "id", "left").filter(
+            F.col("old").isNull() | (F.struct("updatedAt", "revisionId") > F.col("old"))
+        ).drop("old")
+    write_batch(best, state_root, batch_id)
+
+
 def maintain_current(stream: DataFrame, state_root: str, checkpoint: str, once: bool = True):
     """Upsert each batch's newest revision per id into the current-state table.
 
@@ -30,18 +48,7 @@ def maintain_current(stream: DataFrame, state_root: str, checkpoint: str, once:
     nothing; each batch writes only the ids it advanced, under its own batch id.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        best = _newest(batch)
-        stored = read_batches(spark, state_root, before=batch_id)
-        if stored is not None:
-            touched = stored.drop("batch").join(best.select("id"), "id", "left_semi")
-            prev = _newest(touched).select(
-                "id", F.struct("updatedAt", "revisionId").alias("old")
-            )
-            best = best.join(prev, "id", "left").filter(
-                F.col("old").isNull() | (F.struct("updatedAt", "revisionId") > F.col("old"))
-            ).drop("old")
-        write_batch(best, state_root, batch_id)
+        upsert_revisions(batch, batch_id, state_root)
 
     w = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     q = (w.trigger(availableNow=True) if once else w).start()

@@ -3,7 +3,41 @@ and scans that read only the columns a job needs."""
 
 import pytest
 
+from pressroom.operators import links, posts, values
 from pressroom.plans import catalog, data, traffic
+from pressroom.sources.catalog import Catalog
+
+
+def unified_posts(spark, root):
+    c = Catalog(spark, root)
+    return posts.posts_unified(c.posts, posts.gdocs_current(c.posts_gdocs))
+
+
+def legacy_links(spark, root):
+    return links.post_links(Catalog(spark, root).posts)
+
+
+def legacy_embeds(spark, root):
+    return links.post_charts(Catalog(spark, root).posts)
+
+
+def broken_origins(spark, root):
+    c = Catalog(spark, root)
+    return links.charts_broken_origin_url(c.charts, unified_posts(spark, root))
+
+
+def quarantined_values(spark, root):
+    c = Catalog(spark, root)
+    return values.data_values_quarantine(c.data_values, c.variables)
+
+
+def clean_values(spark, root):
+    c = Catalog(spark, root)
+    return values.data_values_clean(c.data_values, c.variables)
+
+
+def value_statistics(spark, root):
+    return values.variable_statistics(Catalog(spark, root).data_values)
 
 
 def plan_of(df) -> str:
@@ -11,12 +45,12 @@ def plan_of(df) -> str:
 
 
 BATCH_JOBS = [
-    catalog.posts_unified, catalog.posts_unified_with_content, catalog.search_posts, catalog.post_links,
-    catalog.post_charts, catalog.gdoc_chart_embeds, catalog.chart_embed_counts, catalog.broken_internal_links,
-    catalog.charts_broken_origin_url, catalog.related_charts, catalog.site_urls, catalog.chart_config_fields,
+    unified_posts, catalog.posts_unified_with_content, catalog.search_posts, legacy_links,
+    legacy_embeds, catalog.gdoc_chart_embeds, catalog.chart_embed_counts, catalog.broken_internal_links,
+    broken_origins, catalog.related_charts, catalog.site_urls, catalog.chart_config_fields,
     catalog.chart_dimensions, catalog.chart_facets, catalog.tagged_charts, catalog.variable_lineage,
     catalog.dataset_summary, catalog.slug_conflicts, catalog.entity_urls, catalog.foreign_key_urls,
-    data.data_values_quarantine, data.data_values_clean, data.variable_statistics, data.latest_values,
+    quarantined_values, clean_values, value_statistics, data.latest_values,
     data.value_changes, data.variable_quantiles_approx, data.distinct_entities_approx,
     traffic.top_pages_by_views, traffic.trending_pages, traffic.views_by_country_device,
     traffic.pageview_sessions, traffic.chart_views_resolved, traffic.post_views_by_type, traffic.tag_views,
@@ -44,7 +78,7 @@ def test_capped_jobs_are_top_k(spark):
 def test_unified_posts_read_no_bodies(spark):
     from tests.conftest import data_dir
 
-    plan = plan_of(catalog.posts_unified(spark, data_dir("sf0.01")))
+    plan = plan_of(unified_posts(spark, data_dir("sf0.01")))
     for line in plan.splitlines():
         if "FileScan parquet" in line:
             assert "content" not in line.split("ReadSchema:")[-1]
@@ -53,5 +87,5 @@ def test_unified_posts_read_no_bodies(spark):
 def test_filters_reach_the_scan(spark):
     from tests.conftest import data_dir
 
-    plan = plan_of(catalog.post_links(spark, data_dir("sf0.01")))
+    plan = plan_of(legacy_links(spark, data_dir("sf0.01")))
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,publish)]" in plan
