@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -46,8 +45,5 @@ def work_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the shared work root for one run of one job."""
-    path = f"{work_root(spark)}/pressroom/{purpose}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a new folder under the shared work root for one run of one job; Spark creates it."""
+    return f"{work_root(spark)}/pressroom/{purpose}/{uuid.uuid4().hex}"
