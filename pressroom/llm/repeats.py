@@ -102,7 +102,8 @@ def without_repeats(docs: DataFrame, min_words: int = 8) -> DataFrame:
     )
     at = F.struct("doc_id", "start")
     repeated = units.groupBy("digest").agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first <> last")
-    later = units.join(repeated.select("digest", "first"), "digest").where(at != F.col("first"))
+    repeated = stored(repeated.select("digest", "first"), "repeated-units")  # so that the join has no aggregate in it
+    later = units.join(repeated, "digest").where(at != F.col("first"))
     cuts = later.groupBy("doc_id").agg(F.collect_set(F.struct("start", "digest")).alias("cuts")).withColumnRenamed("doc_id", "cut_id")
     # The row is packed so that no name of the input can clash with one used here.
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
