@@ -150,10 +150,9 @@ def near_duplicates(embeddings: DataFrame, cosine: float = 0.98) -> DataFrame:
         "and forall(embedding, x -> x is not null and abs(x) < double('infinity')) and exists(embedding, x -> x <> 0)"
     )
     rows = stored(rows.withColumn("usable", F.coalesce(usable, F.lit(False))), "vectors")
-    nodes = stored(
-        rows.where("usable").groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("weight")), "vector-nodes"
-    )
-    cells = nodes.select("label", F.size("embedding").alias("dims"), "node", "weight", "embedding", F.explode(_cells(cosine)("embedding")).alias("c"))
+    distinct = rows.where("usable").groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("weight"))
+    nodes = stored(distinct.withColumn("cells", _cells(cosine)("embedding")), "vector-nodes")
+    cells = nodes.select("label", F.size("embedding").alias("dims"), "node", "weight", "embedding", F.explode("cells").alias("c"))
     cells = cells.select("label", "dims", "c.block", "c.cell", "c.home", "node", "weight", "embedding")
     sizes = cells.groupBy(*_CELL).agg(F.ceil(F.count_if("home") / TILE).alias("homes"), F.ceil(F.count("*") / TILE).alias("visits")).where("homes > 0")
     own, all_of = "array(cast(pmod(hash(node), {0}) as int))", "sequence(0, cast({0} - 1 as int))"
