@@ -112,7 +112,7 @@ def training_sample(labelled: DataFrame, per_language: int) -> pd.DataFrame:
     return frame.assign(n=frame["ids"].map(len)).sort_values(["at", "lang", "n"], kind="stable", ignore_index=True)
 
 
-def train(labelled: DataFrame, per_language: int = 400, dims: int = 16, epochs: int = 6, rate: float = 0.2, keep: float = 0.999) -> LanguageModel:
+def train(labelled: DataFrame, per_language: int = 250, dims: int = 16, epochs: int = 6, rate: float = 0.2, keep: float = 0.999) -> LanguageModel:
     """Fit a model on (text, lang) rows.
 
     ``per_language`` bounds the sample.  A fifth of it is held back to calibrate: the temperature

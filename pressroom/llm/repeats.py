@@ -81,7 +81,8 @@ def _cut(min_words: int):
             rows.append(("".join(text[k["start"] : k["end"]] for k in kept), kept, removed))
         return pd.DataFrame(rows, columns=["text", "kept", "removed"])
 
-    return F.pandas_udf(run, f"text string, kept {_SPANS}, removed {_SPANS}")
+    # Declared so, a filter on the result is not pushed below it, which would run it twice.
+    return F.pandas_udf(run, f"text string, kept {_SPANS}, removed {_SPANS}").asNondeterministic()
 
 
 def without_repeats(docs: DataFrame, min_words: int = 8) -> DataFrame:
