@@ -31,7 +31,8 @@ def fold(events: DataFrame) -> DataFrame:
     later = Window.partitionBy("conv_id").orderBy(*[F.col(c).desc_nulls_last() for c in ("seq", "action", "text")]).rowsBetween(Window.unboundedPreceding, -1)
     message = Window.partitionBy("conv_id", "message").orderBy(*order)
     return (
-        events.withColumn("undone", F.min(F.when(F.col("action") == REGENERATE, F.col("message"))).over(later))
+        events.withColumn("role", F.last("role", ignorenulls=True).over(message))
+        .withColumn("undone", F.min(F.when(F.col("action") == REGENERATE, F.col("message"))).over(later))
         .where("undone is null or message is null or message < undone")
         .withColumn("at", F.row_number().over(message))
         .withColumn("begin", F.max(F.when(F.col("action").isin(CREATE, EDIT, REGENERATE), F.col("at"))).over(message.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))

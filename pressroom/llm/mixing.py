@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pressroom.llm.shared import settled
+
 #: Name under which sources too small for a share of their own run together.
 REST = ""
 
@@ -71,7 +73,7 @@ def mix(docs: DataFrame, shares: DataFrame, block_rows: int = 50) -> DataFrame:
     list of groups gathers a large source in one task.
     """
     rest = shares.agg(F.max(F.col("source") == REST).alias("listed")).where("not coalesce(listed, false)")
-    shares = shares.union(rest.select(F.lit(REST), F.lit(1).cast("int")))
+    shares = settled(shares.union(rest.select(F.lit(REST), F.lit(1).cast("int"))))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("h"))
     lanes = shares.select(F.col("source").alias("lane"), F.col("share").cast("long").alias("share"))
     rows = rows.join(F.broadcast(lanes.select("lane")), F.col("row.source") == F.col("lane"), "left").withColumn("lane", F.coalesce("lane", F.lit(REST)))
