@@ -67,12 +67,14 @@ def link_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: fl
         ranks = new.drop("old")
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"link rank did not settle within {max_rounds} rounds")
     return ranks.join(base.select("node", "inLinks"), "node").select(
         F.col("node").alias("slug"), "rank", F.col("inLinks").cast("bigint"), F.col("outLinks").cast("bigint")
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Component of each node: the least node id connected to it, with the component size.
 
     Rounds alternate min-label propagation over undirected edges with pointer jumping
@@ -80,7 +82,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """
     und = cut_lineage(edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
     labels = cut_lineage(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         via = und.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("nl"))
         prop = labels.join(via, "node", "left").select("node", F.least("label", F.coalesce("nl", "label")).alias("label"))
         jump = prop.join(prop.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left").select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from pressroom.operators.common import broadcast_if_small, cut_lineage
 ROWS_PER_PARTITION = 1_000_000
 
 
-def tag_ancestors(tags: DataFrame, max_depth: int = 10_000) -> DataFrame:
+def tag_ancestors(tags: DataFrame) -> DataFrame:
     """All (tagId, ancestorId, depth) pairs of the tag tree, by repeated parent joins.
 
     Each round extends every open chain by one parent; a chain ends at a missing parent or
@@ -38,7 +40,7 @@ def tag_ancestors(tags: DataFrame, max_depth: int = 10_000) -> DataFrame:
     )
     frontier = frontier.coalesce(max(1, -(-frontier.count() // ROWS_PER_PARTITION)))
     result = [frontier.drop("path")]
-    for depth in range(2, max_depth + 2):
+    for depth in count(2):
         step = (
             frontier.join(edges, frontier["ancestorId"] == edges["child"])
             .filter(~F.array_contains("path", F.col("parent")))

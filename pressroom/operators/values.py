@@ -3,7 +3,7 @@
 ``data_values`` is the largest table and its keys are skewed: one variable can hold a large share
 of all rows.  Every aggregation here either groups by a key that includes entity and year, or uses
 aggregates that combine partially before the shuffle, so no task ever holds a whole variable.
-The exact medians use a selection that refines value ranges instead of sorting a whole group.
+The exact medians rank ranges of distinct values instead of sorting a whole group.
 """
 
 from __future__ import annotations
@@ -127,97 +127,38 @@ def variables_missing_statistics(variables: DataFrame, data_values: DataFrame, c
     )
 
 
-def exact_medians(values: DataFrame, key: str, col: str, group_limit: int = 1_000_000, fanout: int = 64) -> DataFrame:
+def exact_medians(values: DataFrame, key: str, col: str) -> DataFrame:
     """Exact median of ``col`` per ``key`` (mean of the two middle values for an even count).
 
-    Groups of at most ``group_limit`` rows are ranked with a window.  Larger groups are narrowed
-    by repeated rounds: a quantile sketch splits the remaining value range into ``fanout``
-    buckets, exact counts per bucket locate the wanted rank, and only that bucket's rows go on.
-    No round ever places more than ``group_limit`` rows of one group in one task.
+    Equal values are counted first, and the distinct ones are dealt out in ranges.  Running counts over
+    the ranges of a key tell which of them hold its middle ranks, and only those are ranked value by
+    value.  So a task sees one range at most, however large or one-sided a group is.
     """
-    vals = values.select(F.col(key).alias("k"), F.col(col).cast("double").alias("x"))
-    n = vals.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
-    ranks = n.select(
-        "k", "n", F.floor((F.col("n") - 1) / 2).cast("long").alias("rlo"), F.floor(F.col("n") / 2).cast("long").alias("rhi")
-    ).persist()
-    small_keys = ranks.filter(F.col("n") <= group_limit)
-    w = Window.partitionBy("k").orderBy("x")
-    ranked = vals.join(small_keys, "k").withColumn("pos", F.row_number().over(w) - 1)
-    small = (
-        ranked.filter((F.col("pos") == F.col("rlo")) | (F.col("pos") == F.col("rhi")))
-        .groupBy("k")
-        .agg(F.avg("x").alias("median"))
+    counted = values.select(F.col(key).alias("k"), F.col(col).cast("double").alias("x")).groupBy("k", "x").agg(F.count(F.lit(1)).alias("n"))
+    dealt = cut_lineage(counted.repartitionByRange("k", "x").withColumn("part", F.spark_partition_id()))
+    so_far = Window.partitionBy("k").orderBy("part")
+    parts = (
+        dealt.groupBy("k", "part").agg(F.sum("n").alias("inPart"))
+        .withColumn("before", F.sum("inPart").over(so_far) - F.col("inPart"))
+        .withColumn("total", F.sum("inPart").over(Window.partitionBy("k")))
+        .withColumn("lo", F.expr("(total - 1) div 2"))
+        .withColumn("hi", F.expr("total div 2"))
+        .filter("before <= hi and lo < before + inPart")
     )
-    big = ranks.filter(F.col("n") > group_limit)
-    if big.limit(1).count() == 0:
-        return small.withColumnRenamed("k", key)
-    targets = big.select("k", F.col("rlo").alias("r")).unionByName(big.select("k", F.col("rhi").alias("r"))).distinct()
-    picked = _select_ranks(vals, cut_lineage(targets), group_limit, fanout)
-    large = picked.groupBy("k").agg(F.avg("x").alias("median"))
-    return small.unionByName(large).withColumnRenamed("k", key)
-
-
-def _select_ranks(vals: DataFrame, targets: DataFrame, group_limit: int, fanout: int) -> DataFrame:
-    """Value at 0-based rank ``r`` within key ``k`` for each (k, r) target; see exact_medians."""
-    fractions = [i / fanout for i in range(1, fanout)]
-    state = targets.select(
-        "k", "r", F.lit(None).cast("double").alias("lo"), F.lit(None).cast("double").alias("hi"), F.lit(0).cast("long").alias("below")
-    )
-    found = []
-    for _ in range(64):
-        cand = vals.join(broadcast_if_small(state), "k").filter(
-            (F.col("lo").isNull() | (F.col("x") > F.col("lo"))) & (F.col("hi").isNull() | (F.col("x") <= F.col("hi")))
-        )
-        sizes = cut_lineage(
-            cand.groupBy("k", "r").agg(F.count(F.lit(1)).alias("m"), F.min("x").alias("mn"), F.max("x").alias("mx"))
-        )
-        sized = state.join(sizes, ["k", "r"])
-        found.append(sized.filter(F.col("mn") == F.col("mx")).select("k", "r", F.col("mn").alias("x")))
-        finish = sized.filter((F.col("m") <= group_limit) & (F.col("mn") != F.col("mx"))).select("k", "r", "below")
-        w = Window.partitionBy("k", "r").orderBy("x")
-        found.append(
-            cand.join(broadcast_if_small(finish), ["k", "r", "below"])
-            .withColumn("pos", F.row_number().over(w) - 1)
-            .filter(F.col("pos") == F.col("r") - F.col("below"))
-            .select("k", "r", "x")
-        )
-        refine = cut_lineage(sized.filter((F.col("m") > group_limit) & (F.col("mn") != F.col("mx"))).drop("m", "mn", "mx"))
-        if refine.count() == 0:
-            break
-        rest = cand.join(broadcast_if_small(refine.select("k", "r")), ["k", "r"], "left_semi")
-        bounds = rest.groupBy("k", "r").agg(F.percentile_approx("x", fractions, 10000).alias("b"))
-        bucketed = rest.join(broadcast_if_small(bounds, 200_000), ["k", "r"]).select(
-            "k", "r", F.size(F.filter("b", lambda e: e < F.col("x"))).alias("bi")
-        )
-        hist = bucketed.groupBy("k", "r", "bi").agg(F.count(F.lit(1)).alias("c"))
-        cw = Window.partitionBy("k", "r").orderBy("bi").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        hist = hist.withColumn("cum", F.sum("c").over(cw))
-        chosen = (
-            hist.join(refine, ["k", "r"]).join(bounds, ["k", "r"])
-            .filter((F.col("below") + F.col("cum") - F.col("c") <= F.col("r")) & (F.col("r") < F.col("below") + F.col("cum")))
-        )
-        state = cut_lineage(
-            chosen.select(
-                "k", "r",
-                F.when(F.col("bi") == 0, F.col("lo")).otherwise(F.element_at("b", F.col("bi"))).alias("lo"),
-                F.when(F.col("bi") == F.size("b"), F.col("hi")).otherwise(F.element_at("b", F.col("bi") + 1)).alias("hi"),
-                (F.col("below") + F.col("cum") - F.col("c")).alias("below"),
-            )
-        )
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def value_outliers(clean: DataFrame, min_rows: int = 10, threshold: float = 5.0, group_limit: int = 1_000_000) -> DataFrame:
+    upto = F.sum("n").over(Window.partitionBy("k", "part").orderBy("x"))
+    ranked = dealt.join(parts, ["k", "part"]).withColumn("end", F.col("before") + upto).withColumn("start", F.col("end") - F.col("n"))
+    middle = ranked.filter("start <= hi and lo < end").groupBy("k").agg(((F.min("x") + F.max("x")) / 2).alias("median"))
+    return middle.withColumnRenamed("k", key)
+
+
+def value_outliers(clean: DataFrame, min_rows: int = 10, threshold: float = 5.0) -> DataFrame:
     """Values further than ``threshold`` median absolute deviations from their variable's median."""
     rows = valued(clean).select("variableId", "entityId", "year", "value").persist()
     sizes = rows.groupBy("variableId").agg(F.count(F.lit(1)).alias("cnt")).filter(F.col("cnt") >= min_rows)
     eligible = rows.join(broadcast_if_small(sizes.select("variableId")), "variableId", "left_semi")
-    med = exact_medians(eligible, "variableId", "value", group_limit).persist()
+    med = exact_medians(eligible, "variableId", "value").persist()
     dev = eligible.join(broadcast_if_small(med), "variableId").withColumn("dev", F.abs(F.col("value") - F.col("median")))
-    mad = exact_medians(dev, "variableId", "dev", group_limit).withColumnRenamed("median", "mad").persist()
+    mad = exact_medians(dev, "variableId", "dev").withColumnRenamed("median", "mad").persist()
     scored = dev.join(broadcast_if_small(mad), "variableId").filter((F.col("mad") > 0) & (F.col("dev") > threshold * F.col("mad")))
     return scored.select(
         "variableId", "entityId", "year", "value", "median", "mad", (F.col("dev") / F.col("mad")).alias("score")

@@ -6,33 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pressroom.session import new_work_dir
 from pressroom.streaming import gdocs, pageviews
+from pressroom.streaming.sinks import table_files
 
 
 def pageviews_ingest(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "pageviews_ingest")
-    pageviews.ingest(pageviews.view_stream(spark, root, "pageviews.parquet"), f"{work}/views", f"{work}/checkpoint")
+    pageviews.ingest(pageviews.view_stream(spark, *table_files(spark, root, "pageviews")), f"{work}/views", f"{work}/checkpoint")
     return pageviews.read_views(spark, f"{work}/views")
 
 
 def pageviews_daily_stream(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "pageviews_daily")
-    pageviews.daily_counts(pageviews.view_stream(spark, root, "pageviews.parquet"), f"{work}/views", f"{work}/daily", f"{work}/checkpoint")
+    pageviews.daily_counts(pageviews.view_stream(spark, *table_files(spark, root, "pageviews")), f"{work}/views", f"{work}/daily", f"{work}/checkpoint")
     return pageviews.read_daily(spark, f"{work}/daily")
 
 
 def pageviews_hourly_stream(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "pageviews_hourly")
-    pageviews.hourly_counts(pageviews.view_stream(spark, root, "pageviews.parquet"), f"{work}/views", f"{work}/hourly", f"{work}/checkpoint")
+    pageviews.hourly_counts(pageviews.view_stream(spark, *table_files(spark, root, "pageviews")), f"{work}/views", f"{work}/hourly", f"{work}/checkpoint")
     return pageviews.read_hourly(spark, f"{work}/hourly")
 
 
 def pageviews_watermarked_hourly(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "pageviews_watermarked")
-    pageviews.watermarked_hourly(pageviews.view_stream(spark, root, "pageviews.parquet"), f"{work}/hourly", f"{work}/checkpoint")
+    pageviews.watermarked_hourly(pageviews.view_stream(spark, *table_files(spark, root, "pageviews")), f"{work}/hourly", f"{work}/checkpoint")
     return spark.read.schema("windowStart timestamp_ntz, windowEnd timestamp_ntz, path string, views bigint").parquet(f"{work}/hourly")
 
 
 def gdocs_revision_stream(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "gdocs_current")
-    gdocs.maintain_current(gdocs.revision_stream(spark, root, "posts_gdocs.parquet"), f"{work}/state", f"{work}/checkpoint")
+    gdocs.maintain_current(gdocs.revision_stream(spark, *table_files(spark, root, "posts_gdocs")), f"{work}/state", f"{work}/checkpoint")
     return gdocs.read_current(spark, f"{work}/state")

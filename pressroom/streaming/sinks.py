@@ -52,3 +52,11 @@ def read_batches(spark: SparkSession, root: str, before: int | None = None) -> D
     if not paths:
         return None
     return spark.read.option("basePath", root).parquet(*paths)
+
+
+def table_files(spark: SparkSession, root: str, table: str) -> tuple[str, str]:
+    """(folder, file pattern) to stream a table from, be it one file or a folder of part files."""
+    path, fs = hadoop_fs(spark, f"{root.rstrip('/')}/{table}.parquet")
+    if fs.exists(path) and fs.getFileStatus(path).isDirectory():
+        return f"{root.rstrip('/')}/{table}.parquet", "*.parquet"
+    return root, f"{table}.parquet"

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pressroom.operators import graph, learning, links, posts, refresh, similarity, values
-from pressroom.plans import insights, snapshots
+from pressroom.plans import insights, snapshots, streams
 from pressroom.sources.catalog import Catalog, SchemaMismatch, read_table
 from pressroom.sources.snapshot import latest_snapshot, publish_snapshot
 from pressroom.streaming import gdocs as gdocs_stream
@@ -134,6 +134,32 @@ def test_load_quarantines_rows_with_missing_values(spark, tmp_path):
         assert spark.read.parquet(str(tmp_path / "q" / f"{name}.parquet")).count() == r.rowsRejected
 
 
+def test_load_keeps_rejected_rows_out_of_the_view(spark, tmp_path):
+    root = tmp_path / "raw"
+    root.mkdir()
+    for name in os.listdir(data_dir("odd")):
+        if name != "tags.parquet":
+            os.symlink(os.path.join(data_dir("odd"), name), root / name)
+    tags = spark.read.parquet(f"{data_dir('odd')}/tags.parquet")
+    bad = tags.limit(3).withColumn("id", F.lit(None).cast("bigint")).withColumn("name", F.lit(None).cast("string"))
+    tags.union(bad).write.parquet(str(root / "tags.parquet"))
+    got = {r.tableName: r for r in snapshots.load_checked(spark, str(root), str(tmp_path / "q")).collect()}
+    assert got["tags"].rowsRejected == 3
+    assert spark.table("tags").count() == tags.count()
+    assert spark.read.parquet(str(tmp_path / "q" / "tags.parquet")).count() == 3
+
+
+@pytest.mark.parametrize("job, table", [
+    (streams.pageviews_ingest, "pageviews"), (streams.pageviews_daily_stream, "pageviews"), (streams.pageviews_hourly_stream, "pageviews"),
+    (streams.pageviews_watermarked_hourly, "pageviews"), (streams.gdocs_revision_stream, "posts_gdocs"),
+])
+def test_streams_read_tables_of_several_files(spark, tmp_path, job, table):
+    source = data_dir("sf0.001")
+    rows = spark.read.parquet(f"{source}/{table}.parquet")
+    rows.repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert job(spark, str(tmp_path)).count() == job(spark, source).count() > 0
+
+
 def test_statistics_refresh_tracks_changes(spark, tmp_path):
     dv = Catalog(spark, data_dir("sf0.01")).data_values
     store = str(tmp_path / "stats")

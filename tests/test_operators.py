@@ -85,16 +85,17 @@ def test_slug_lookup_rules(spark):
     assert got == {"live": (1, "slug"), "both": (2, "slug"), "dup": (5, "slug"), "old": (1, "redirect"), "old2": (2, "redirect")}
 
 
-def test_exact_medians_refinement_matches_numpy(spark):
+def test_exact_medians_match_numpy(spark):
     rng = random.Random(3)
     rows = []
     for key, n in [(1, 5000), (2, 4001), (3, 7), (4, 1), (5, 3000)]:
         for _ in range(n):
             v = float(rng.randint(-50, 50)) if key != 5 else 42.0
             rows.append((key, v))
+    rows += [(6, 100.0)] * 1990 + [(6, float(i)) for i in range(10)]
     df = spark.createDataFrame(rows, "k bigint, x double")
-    got = {r.k: r.median for r in values.exact_medians(df, "k", "x", group_limit=500, fanout=8).collect()}
-    for key in (1, 2, 3, 4, 5):
+    got = {r.k: r.median for r in values.exact_medians(df, "k", "x").collect()}
+    for key in (1, 2, 3, 4, 5, 6):
         xs = [x for k, x in rows if k == key]
         assert got[key] == pytest.approx(float(np.median(xs)))
 
