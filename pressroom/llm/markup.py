@@ -68,6 +68,22 @@ def parse(html: str) -> Element:
     return root
 
 
+def lines(html: str) -> list[str]:
+    """All visible text of a page, a line for each block, read in one pass without a tree."""
+    run = []
+    for token in _TOKEN.finditer(html):
+        if token.lastgroup == "text":
+            run.append(token["text"])
+        elif token.lastgroup == "attributes":
+            name = token["name"].lower()
+            if name in BLOCKS:
+                run.append("\0")
+            elif name in SPACED:
+                run.append(" ")
+    found = (" ".join(unescape(line).split()) for line in "".join(run).split("\0"))
+    return [line for line in found if line]
+
+
 def blocks(root: Element, left_out=lambda element: False):
     """(block element, text, linked characters) for each run of text in page order.
 

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressroom.llm.markup import blocks, parse
+from pressroom.llm.markup import lines
 
 DERIVED = (
     "array<struct<warc_type:string,record_id:string,refers_to:string,target_uri:string,date:string,"
@@ -115,7 +115,7 @@ def derive(record: bytes) -> list[dict]:
     }
     text = _decoded(http, _body(http, payload)) if kind.startswith("text/") or "html" in kind or "xml" in kind or "json" in kind else ""
     if "html" in kind:
-        text = "\n".join(t for _, t, _ in blocks(parse(text)))
+        text = "\n".join(lines(text))
     return [
         _record("metadata", source, "application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in facts.items())),
         _record("conversion", source, "text/plain", text),
