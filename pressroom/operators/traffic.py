@@ -74,10 +74,10 @@ def bot_traffic_share(pageviews: DataFrame) -> DataFrame:
     return g.withColumn("botShare", F.col("botViews") / F.col("views"))
 
 
-def unique_visitors_approx(pageviews: DataFrame, rsd: float = 0.01) -> DataFrame:
+def unique_visitors_approx(pageviews: DataFrame, log_buckets: int = 13) -> DataFrame:
     v = site_views(pageviews, ("visitorId",)).filter(F.col("visitorId").isNotNull())
     return v.groupBy("path").agg(
-        F.approx_count_distinct("visitorId", rsd).alias("approxVisitors"), F.count(F.lit(1)).alias("views")
+        F.hll_sketch_estimate(F.hll_sketch_agg("visitorId", log_buckets)).alias("approxVisitors"), F.count(F.lit(1)).alias("views")
     )
 
 
@@ -155,12 +155,14 @@ def tag_views(pageviews: DataFrame, unified: DataFrame, post_tags: DataFrame, ta
         .join(tags.select(F.col("id").alias("tagId"), F.col("name").alias("tagName")), "tagId")
         .distinct()
     )
-    v = site_views(pageviews).select("viewId", "path")
-    tagged = legacy.join(post_tag, "postId")
-    hits = v.join(broadcast_if_small(tagged), "path").select("tagId", "tagName", "viewId", "postId")
-    return hits.groupBy("tagId", "tagName").agg(
-        F.count_distinct("viewId").alias("views"), F.count_distinct("postId").alias("posts")
+    views = site_views(pageviews).groupBy("path").agg(F.count(F.lit(1)).alias("views"))
+    per_path = (
+        legacy.join(post_tag, "postId")
+        .groupBy("tagId", "tagName", "path")
+        .agg(F.count_distinct("postId").alias("posts"))
+        .join(views, "path")
     )
+    return per_path.groupBy("tagId", "tagName").agg(F.sum("views").alias("views"), F.sum("posts").alias("posts"))
 
 
 def chart_popularity(charts: DataFrame, chart_views: DataFrame, embed_counts: DataFrame) -> DataFrame:

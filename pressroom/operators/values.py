@@ -101,10 +101,12 @@ def entity_coverage(clean: DataFrame) -> DataFrame:
     )
 
 
-def distinct_entities_approx(data_values: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct entities per variable; sketches merge across tasks."""
-    return counted_values(data_values).groupBy("variableId").agg(
-        F.approx_count_distinct("entityId", rsd).alias("approxEntities")
+def distinct_entities_approx(data_values: DataFrame, log_buckets: int = 13) -> DataFrame:
+    """Estimate of distinct entities per variable, by sketches that merge across tasks and stay small
+    for variables with few entities."""
+    rows = with_parsed(data_values.select("variableId", "entityId", "value")).filter(F.col("v").isNotNull())
+    return rows.groupBy("variableId").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("entityId", log_buckets)).alias("approxEntities")
     )
 
 
