@@ -66,6 +66,13 @@ def chart_dimensions(charts: DataFrame) -> DataFrame:
     )
 
 
+def chart_data(charts: DataFrame, values: DataFrame) -> DataFrame:
+    """The values behind each published chart, every entity and year of each variable it plots."""
+    published = charts.filter(jsonx.get_boolean(jsonx.parse_object(F.col("config")), "$.isPublished"))
+    plotted = chart_dimensions(published).select("chartId", "variableId").filter("variableId is not null").distinct()
+    return plotted.join(values, "variableId").select("chartId", "variableId", "entityId", "year", "value")
+
+
 def charts_missing_variables(dimensions: DataFrame, variables: DataFrame) -> DataFrame:
     ids = variables.select(F.col("id").alias("variableId"))
     return dimensions.filter(F.col("variableId").isNotNull()).join(ids, "variableId", "left_anti").select(

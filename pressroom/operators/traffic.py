@@ -9,6 +9,9 @@ views), so catalog lookups are broadcast after a size check rather than shuffled
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,8 +39,7 @@ def site_views(pageviews: DataFrame, columns: tuple[str, ...] = (), humans_only:
 
 
 def top_pages_by_views(pageviews: DataFrame, k: int = 100) -> DataFrame:
-    counts = site_views(pageviews).groupBy("path").agg(F.count(F.lit(1)).alias("views"))
-    top = counts.orderBy(F.col("views").desc(), F.col("path").asc()).limit(k)
+    top = path_views(pageviews).orderBy(F.col("views").desc(), F.col("path").asc()).limit(k)
     w = Window.orderBy(F.col("views").desc(), F.col("path").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "path", "views")
 
@@ -155,12 +157,11 @@ def tag_views(pageviews: DataFrame, unified: DataFrame, post_tags: DataFrame, ta
         .join(tags.select(F.col("id").alias("tagId"), F.col("name").alias("tagName")), "tagId")
         .distinct()
     )
-    views = site_views(pageviews).groupBy("path").agg(F.count(F.lit(1)).alias("views"))
     per_path = (
         legacy.join(post_tag, "postId")
         .groupBy("tagId", "tagName", "path")
         .agg(F.count_distinct("postId").alias("posts"))
-        .join(views, "path")
+        .join(path_views(pageviews), "path")
     )
     return per_path.groupBy("tagId", "tagName").agg(F.sum("views").alias("views"), F.sum("posts").alias("posts"))
 
@@ -173,6 +174,33 @@ def chart_popularity(charts: DataFrame, chart_views: DataFrame, embed_counts: Da
     return out.select("chartId", "slug", F.coalesce("views", F.lit(0)).alias("views"), F.coalesce("embeds", F.lit(0)).alias("embeds"))
 
 
+def path_views(pageviews: DataFrame) -> DataFrame:
+    """Human views of every site path."""
+    return site_views(pageviews).groupBy("path").agg(F.count(F.lit(1)).alias("views"))
+
+
+def referrer_sources(pageviews: DataFrame, search: tuple[str, ...] = ("search.example.com",), social: tuple[str, ...] = ("social.example.net",)) -> DataFrame:
+    """Human views per day, path and kind of referrer: direct, internal, search, social or other.
+
+    ``search`` and ``social`` list hosts; their subdomains belong to them.
+    """
+    v = earliest_deliveries(pageviews, ("referrer", "userAgent")).withColumn("path", site_path("url"))
+    v = v.filter(F.col("path").isNotNull() & ~is_bot("userAgent")).select("ts", "path", strip_space("referrer").alias("r"))
+    host = F.when(is_http("r"), url_host("r"))
+
+    def among(hosts: tuple[str, ...]):
+        return reduce(or_, [(host == h) | host.endswith(f".{h}") for h in hosts], F.lit(False))
+
+    source = (
+        F.when(F.col("r").isNull() | (F.col("r") == ""), "direct")
+        .when(host.isin(*SITE_HOSTS), "internal")
+        .when(among(search), "search")
+        .when(among(social), "social")
+        .otherwise("other")
+    )
+    return v.groupBy(F.to_date("ts").alias("day"), "path", source.alias("source")).agg(F.count(F.lit(1)).alias("views"))
+
+
 def referrer_domains(pageviews: DataFrame) -> DataFrame:
     """Where human visitors to the site come from: views and visitors per referring domain.
 

@@ -17,12 +17,16 @@ from pressroom.operators.common import broadcast_if_small, cut_lineage
 KEY = ["variableId", "entityId", "year"]
 
 
-def checked_values(data_values: DataFrame, variables: DataFrame) -> DataFrame:
-    """data_values with ``reason`` (first failed check, NULL when the row passes) and ``v``."""
+def checked_values(data_values: DataFrame, variables: DataFrame, extra: tuple[str, ...] = (), null_allowed: bool = False) -> DataFrame:
+    """data_values with ``reason`` (first failed check, NULL when the row passes) and ``v``.
+
+    ``extra`` names more columns to keep; ``null_allowed`` lets rows without a value pass.
+    """
     known = broadcast_if_small(variables.select(F.col("id").alias("variableId"), F.lit(True).alias("known")))
     j = with_parsed(data_values.join(known, "variableId", "left"))
-    reason = F.coalesce(F.col("problem"), F.when(F.col("known").isNull(), F.lit("unknown_variable")))
-    return j.select(*KEY, "value", reason.alias("reason"), "v")
+    problem = F.nullif("problem", F.lit("null_value")) if null_allowed else F.col("problem")
+    reason = F.coalesce(problem, F.when(F.col("known").isNull(), F.lit("unknown_variable")))
+    return j.select(*KEY, *extra, "value", reason.alias("reason"), "v")
 
 
 def data_values_quarantine(data_values: DataFrame, variables: DataFrame) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pressroom.operators import refresh, values
+from pressroom.operators import charts, refresh, updates, values
 from pressroom.plans.tables import write_table
 from pressroom.session import new_work_dir
 from pressroom.sources.catalog import Catalog
+from pressroom.sources.snapshot import latest_snapshot, next_version, publish_snapshot
 
 
 def _clean(c: Catalog):
@@ -58,5 +59,35 @@ def variables_missing_statistics(spark, root, cutoff: str = "2026-06-01 00:00:00
     return values.variables_missing_statistics(c.variables, c.data_values, cutoff)
 
 
-def variable_statistics_refresh(spark, root):
-    return refresh.refresh_statistics(spark, Catalog(spark, root).data_values, new_work_dir(spark, "statistics"))
+def variable_statistics_refresh(spark, root, store: str | None = None):
+    """Bring the statistics kept in the folder ``store`` up to date; without one they start anew."""
+    return refresh.refresh_statistics(spark, Catalog(spark, root).data_values, store or new_work_dir(spark, "statistics"))
+
+
+def data_values_apply_updates(spark, root, store: str | None = None):
+    """Merge the update log into the observations kept in ``store`` and return their current values.
+
+    The first run fills the store from the clean data values.  Every run publishes a new version, with the
+    updates that failed a check beside it, so readers never see half a merge.
+    """
+    c, store = Catalog(spark, root), store or new_work_dir(spark, "observations")
+    checked = updates.checked_updates(c.value_updates, c.variables)
+    newest = latest_snapshot(spark, store)
+    stored = spark.read.parquet(f"{newest}/observations.parquet") if newest else updates.stored_observations(_clean(c))
+    publish_snapshot(spark, {
+        "observations": updates.merge_updates(stored, checked),
+        "value_updates_quarantine": checked.filter("reason is not null").drop("v"),
+    }, store, next_version(spark, store))
+    return updates.current_values(spark.read.parquet(f"{latest_snapshot(spark, store)}/observations.parquet"))
+
+
+def chart_data_export(spark, root, folder: str | None = None):
+    """Write the data of each published chart to ``chartId=<id>`` under ``folder``, so it can be read alone.
+
+    Rows are dealt out in ranges of chart and variable, so a task writes few charts and a large chart is
+    written by several tasks.
+    """
+    c, path = Catalog(spark, root), folder or f"{new_work_dir(spark, 'tables')}/chart_data.parquet"
+    rows = charts.chart_data(c.charts, values.valued(_clean(c)))
+    rows.repartitionByRange("chartId", "variableId", "entityId").sortWithinPartitions("chartId", "variableId", "entityId", "year").write.partitionBy("chartId").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)

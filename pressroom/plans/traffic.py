@@ -59,5 +59,9 @@ def chart_popularity(spark, root):
     return traffic.chart_popularity(c.charts, views, links.chart_embed_counts(embeds, lookup, c.charts))
 
 
+def referrer_sources(spark, root):
+    return traffic.referrer_sources(Catalog(spark, root).pageviews)
+
+
 def referrer_domains(spark, root):
     return traffic.referrer_domains(Catalog(spark, root).pageviews)

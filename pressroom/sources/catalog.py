@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Declared column names and types of the twelve raw catalog tables.
+# Declared column names and types of the raw catalog tables and of the log of value updates.
 SCHEMAS: dict[str, str] = {
     "posts": "id bigint, title string, slug string, type string, status string, content string, "
     "excerpt string, published_at timestamp_ntz, updated_at timestamp_ntz, gdocSuccessorId string",
@@ -34,8 +34,12 @@ SCHEMAS: dict[str, str] = {
     "data_values": "variableId bigint, entityId bigint, year int, value string",
     "pageviews": "viewId bigint, ts timestamp_ntz, receivedAt timestamp_ntz, url string, referrer string, "
     "visitorId string, country string, device string, userAgent string",
+    "value_updates": "updateId bigint, variableId bigint, entityId bigint, year int, value string, loadedAt timestamp_ntz",
 }
 
+# Tables that are opened by name for SQL; the update log is applied to data_values instead.
+RAW_TABLES = tuple(name for name in SCHEMAS if name != "value_updates")
+
 # Columns that must be filled in every row of each table; rows breaking this are quarantined.
 REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
     "posts": ("content", "id", "status", "type", "updated_at"),
@@ -50,6 +54,7 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
     "variables": ("createdAt", "datasetId", "display", "id", "name", "updatedAt"),
     "data_values": ("entityId", "variableId", "year"),
     "pageviews": ("receivedAt", "ts", "url", "userAgent", "viewId"),
+    "value_updates": ("entityId", "loadedAt", "updateId", "variableId", "year"),
 }
 
 
@@ -125,7 +130,7 @@ def load_snapshot(spark: SparkSession, root: str, names=None, prefix: str = "")
     ``prefix`` lets two databases live side by side in one session (``catalog_posts``,
     ``analytics_pageviews``), so cross-database joins are plain SQL joins.
     """
-    names = list(names or SCHEMAS)
+    names = list(names or RAW_TABLES)
     frames = {}
     for name in names:
         df = read_table(spark, root, name)

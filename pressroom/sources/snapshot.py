@@ -90,6 +90,12 @@ def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     return version_path(root, max(committed)) if committed else None
 
 
+def next_version(spark: SparkSession, root: str) -> str:
+    """Name of the version after the newest committed one; a version left unfinished is written anew."""
+    newest = latest_snapshot(spark, root)
+    return f"{int(newest.rsplit('/', 1)[1]) + 1 if newest else 1:06d}"
+
+
 def open_snapshot(spark: SparkSession, root: str, prefix: str = "") -> dict[str, DataFrame]:
     """Register every relation of the newest committed version as a temp view."""
     folder = latest_snapshot(spark, root)
