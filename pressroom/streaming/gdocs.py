@@ -24,28 +24,19 @@ def _newest(df: DataFrame) -> DataFrame:
 
 
 def upsert_revisions(rows: DataFrame, batch_id: int, state_root: str) -> None:
-    """Upsert the newest revision per id among ``rows`` into the current-state table.
+    """Add the newest revision per id among ``rows`` to the current-state table, under this batch id.
 
-    Only ids whose stored revision is older are written, under this batch id; replaying the same
-    rows, or rows older than the stored ones, writes nothing new.
+    Readers take the newest revision of all batches, so older or repeated rows change nothing and no
+    batch has to read what others stored.
     """
-    spark = rows.sparkSession
-    best = _newest(rows)
-    stored = read_batches(spark, state_root, before=batch_id)
-    if stored is not None:
-        touched = stored.drop("batch").join(best.select("id"), "id", "left_semi")
-        prev = _newest(touched).select("id", F.struct("updatedAt", "revisionId").alias("old"))
-        best = best.join(prev, "id", "left").filter(
-            F.col("old").isNull() | (F.struct("updatedAt", "revisionId") > F.col("old"))
-        ).drop("old")
-    write_batch(best, state_root, batch_id)
+    write_batch(_newest(rows), state_root, batch_id)
 
 
 def maintain_current(stream: DataFrame, state_root: str, checkpoint: str, once: bool = True):
     """Upsert each batch's newest revision per id into the current-state table.
 
-    A revision older than (or equal to) the stored one is ignored, so late and repeated rows change
-    nothing; each batch writes only the ids it advanced, under its own batch id.
+    A revision older than (or equal to) a stored one is ignored, so late and repeated rows change
+    nothing.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         upsert_revisions(batch, batch_id, state_root)

@@ -1,20 +1,21 @@
 """Streaming jobs over the page-view log.
 
-The log is read as a file stream in arrival order.  A view may be delivered more than once; the
-first delivery to arrive is kept and later ones are dropped, across micro-batches and restarts.
-Late events (event time far behind arrival) are kept and counted in their own day or hour.
+A view may be delivered more than once, and its earliest delivery counts, in whatever order the
+deliveries are read.  No batch reads all earlier ones: ingest appends what a batch brings and readers pick
+each view's earliest delivery, while the counts keep that delivery in Spark's state store.  Late
+events (event time far behind arrival) are kept and counted in their own day or hour.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressroom.functions.times import as_instant, floor_to, from_instant
 from pressroom.functions.urls import site_path
 from pressroom.operators.traffic import earliest_deliveries
 from pressroom.sources.catalog import SCHEMAS
-from pressroom.streaming.sinks import read_batches, write_batch
+from pressroom.streaming.sinks import batch_path, read_batches, write_batch
 
 VIEW_COLUMNS = ("viewId", "ts", "receivedAt", "url", "referrer", "visitorId", "country", "device", "userAgent")
 
@@ -27,20 +28,10 @@ def view_stream(spark: SparkSession, source: str, glob: str = "*.parquet", files
     return reader.parquet(source)
 
 
-def new_views(batch: DataFrame, batch_id: int, views_root: str) -> DataFrame:
-    """First deliveries in this micro-batch of views no earlier batch has stored."""
-    spark = batch.sparkSession
-    first = earliest_deliveries(batch, VIEW_COLUMNS)
-    seen = read_batches(spark, views_root, before=batch_id)
-    if seen is not None:
-        first = first.join(seen.select("viewId"), "viewId", "left_anti")
-    return first.select(*VIEW_COLUMNS)
-
-
-def _run(stream: DataFrame, handler, checkpoint: str, once: bool = True):
+def _run(stream: DataFrame, handler, checkpoint: str, once: bool = True, mode: str = "append"):
     """Start a foreachBatch query; with ``once`` it drains the available input and stops,
     otherwise it keeps running and the query handle is returned."""
-    w = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    w = stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if once else w
     q = w.start()
     if once:
@@ -49,79 +40,89 @@ def _run(stream: DataFrame, handler, checkpoint: str, once: bool = True):
 
 
 def ingest(stream: DataFrame, views_root: str, checkpoint: str, once: bool = True):
-    """Append each view's first delivery to the views table, exactly once across restarts."""
+    """Append each batch's views to the views table, exactly once across restarts.
+
+    ``read_views`` gives the table with one row per view."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(new_views(batch, batch_id, views_root), views_root, batch_id)
+        write_batch(earliest_deliveries(batch, VIEW_COLUMNS).select(*VIEW_COLUMNS), views_root, batch_id)
 
     return _run(stream, handle, checkpoint, once)
 
 
 def read_views(spark: SparkSession, views_root: str) -> DataFrame:
+    """Every view once, as its earliest delivery."""
     df = read_batches(spark, views_root)
     if df is None:
         return spark.createDataFrame([], SCHEMAS["pageviews"])
-    return df.select(*VIEW_COLUMNS)
+    return earliest_deliveries(df, VIEW_COLUMNS).select(*VIEW_COLUMNS)
 
 
-def daily_counts(stream: DataFrame, views_root: str, daily_root: str, checkpoint: str, once: bool = True):
-    """Views and distinct visitors per (event day, site path), updated as late events arrive.
+def _recounted(stream: DataFrame, period, count, views_root: str, counts_root: str, checkpoint: str, once: bool):
+    """Keep counts per ``period``, a function of the event time, up to date as late and repeated deliveries arrive.
 
-    Each batch stores its new views sorted by day (so Parquet statistics let later reads skip
-    other days), then recounts only the days those views fall on, from all stored views of those
-    days, and writes the recounted days under its own batch id.  The table
-    holds, for each day, the rows written by the latest batch that touched it.
+    The state holds each view's earliest delivery and all periods its deliveries named.  A batch stores
+    the views it changed under each of these periods, with a path only where the view counts, and then
+    counts anew only the periods it touched.  So a view that an earlier delivery moves to another
+    period leaves the old one.  Rows are sorted by period, which lets Parquet skip the others.
+    ``count`` aggregates (period, path, visitorId) rows, one per view.
     """
+    first = F.min(F.struct("receivedAt", "ts", "url", "visitorId")).alias("d")
+    changed = stream.groupBy("viewId").agg(first, F.collect_set(period("ts")).alias("periods"))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = new_views(batch, batch_id, views_root).withColumn("day", F.to_date("ts")).sortWithinPartitions("day")
-        write_batch(fresh, views_root, batch_id)
-        touched = spark.read.parquet(f"{views_root}/batch={batch_id}").select("day").distinct()
-        days = [r.day for r in touched.collect()]
-        stored = read_batches(spark, views_root, before=batch_id + 1).filter(F.col("day").isin(days))
-        v = stored.withColumn("path", site_path(F.col("url")))
-        counts = v.filter(F.col("path").isNotNull()).groupBy("day", "path").agg(
-            F.count(F.lit(1)).alias("views"), F.count_distinct("visitorId").alias("visitors")
-        )
-        marks = touched.select("day", F.lit(None).cast("string").alias("path"), F.lit(0).cast("bigint").alias("views"), F.lit(0).cast("bigint").alias("visitors"))
-        write_batch(counts.unionByName(marks), daily_root, batch_id)
+        rows = batch.select("viewId", "d", F.explode("periods").alias("period"))
+        rows = rows.select("viewId", "period", F.when(period("d.ts") == F.col("period"), site_path("d.url")).alias("path"), "d.visitorId")
+        write_batch(rows.sortWithinPartitions("period"), views_root, batch_id)
+        touched = spark.read.schema(rows.schema).parquet(batch_path(views_root, batch_id)).select("period").distinct()
+        # As text, the bounds do not depend on the session's time zone.
+        low, high = (F.lit(x).cast(rows.schema["period"].dataType) for x in touched.agg(F.min("period").cast("string"), F.max("period").cast("string")).first())
+        stored = read_batches(spark, views_root, before=batch_id + 1).filter(F.col("period").between(low, high))
+        latest = F.max_by(F.struct("path", "visitorId"), "batch").alias("v")
+        views = stored.join(touched, "period", "left_semi").groupBy("period", "viewId").agg(latest).select("period", "v.*")
+        counts = count(views.filter(F.col("path").isNotNull()))
+        write_batch(counts.unionByName(touched, allowMissingColumns=True), counts_root, batch_id)
+
+    return _run(changed, handle, checkpoint, once, "update")
+
+
+def _read_counts(spark: SparkSession, counts_root: str, schema: str) -> DataFrame:
+    """The rows that the latest batch to touch each period wrote for it."""
+    df = read_batches(spark, counts_root)
+    if df is None:
+        return spark.createDataFrame([], schema)
+    latest = df.groupBy("period").agg(F.max("batch").alias("batch"))
+    return df.join(latest, ["period", "batch"]).filter(F.col("views").isNotNull())
 
-    return _run(stream, handle, checkpoint, once)
+
+def daily_counts(stream: DataFrame, views_root: str, daily_root: str, checkpoint: str, once: bool = True):
+    """Views and distinct visitors per (event day, site path), updated as late events arrive."""
+    def count(views: DataFrame) -> DataFrame:
+        return views.groupBy("period", "path").agg(F.count(F.lit(1)).alias("views"), F.count_distinct("visitorId").alias("visitors"))
+
+    return _recounted(stream, F.to_date, count, views_root, daily_root, checkpoint, once)
 
 
 def read_daily(spark: SparkSession, daily_root: str) -> DataFrame:
-    df = read_batches(spark, daily_root)
-    if df is None:
-        return spark.createDataFrame([], "day date, path string, views bigint, visitors bigint")
-    latest = df.groupBy("day").agg(F.max("batch").alias("batch"))
-    return df.join(latest, ["day", "batch"]).filter(F.col("path").isNotNull()).select("day", "path", "views", "visitors")
+    df = _read_counts(spark, daily_root, "period date, path string, views bigint, visitors bigint")
+    return df.select(F.col("period").alias("day"), "path", "views", "visitors")
 
 
-def page_kind(path: F.Column) -> F.Column:
+def page_kind(path: Column) -> Column:
     return F.when(path == "", "home").when(path.startswith("grapher/"), "chart").otherwise("page")
 
 
 def hourly_counts(stream: DataFrame, views_root: str, hourly_root: str, checkpoint: str, once: bool = True):
-    """Views per (event hour, page kind).  Every view is new in exactly one batch, so each batch
-    writes the counts of its own new views and the table is their sum."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_views(batch, batch_id, views_root)
-        write_batch(fresh, views_root, batch_id)
-        spark = batch.sparkSession
-        v = spark.read.parquet(f"{views_root}/batch={batch_id}").withColumn("path", site_path(F.col("url")))
-        counts = v.filter(F.col("path").isNotNull()).groupBy(
-            floor_to("ts", 3600).alias("windowStart"), page_kind(F.col("path")).alias("kind")
-        ).agg(F.count(F.lit(1)).alias("views"))
-        write_batch(counts, hourly_root, batch_id)
+    """Views per (event hour, page kind), updated as late events arrive."""
+    def count(views: DataFrame) -> DataFrame:
+        return views.groupBy("period", page_kind(F.col("path")).alias("kind")).agg(F.count(F.lit(1)).alias("views"))
 
-    return _run(stream, handle, checkpoint, once)
+    return _recounted(stream, lambda ts: floor_to(ts, 3600), count, views_root, hourly_root, checkpoint, once)
 
 
 def read_hourly(spark: SparkSession, hourly_root: str) -> DataFrame:
-    df = read_batches(spark, hourly_root)
-    if df is None:
-        return spark.createDataFrame([], "windowStart timestamp_ntz, windowEnd timestamp_ntz, kind string, views bigint")
-    g = df.groupBy("windowStart", "kind").agg(F.sum("views").alias("views"))
-    return g.select("windowStart", (F.col("windowStart") + F.expr("INTERVAL 1 HOUR")).alias("windowEnd"), "kind", F.col("views").cast("bigint"))
+    df = _read_counts(spark, hourly_root, "period timestamp_ntz, kind string, views bigint")
+    return df.select(F.col("period").alias("windowStart"), (F.col("period") + F.expr("INTERVAL 1 HOUR")).alias("windowEnd"), "kind", "views")
 
 
 def watermarked_hourly(stream: DataFrame, sink: str, checkpoint: str, lateness: str = "1 hour", once: bool = True):

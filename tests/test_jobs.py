@@ -87,6 +87,31 @@ def test_daily_and_hourly_streams_count_late_views(spark, arrivals, tmp_path):
     assert total == sv.count()
 
 
+def test_streams_keep_the_earliest_delivery_in_any_order(spark, arrivals, tmp_path):
+    _, raw = arrivals
+    # made-up redeliveries that came first, on the site's home page and on other days
+    moved = raw.head(300).assign(url="https://site.example.org/", ts=lambda d: d["ts"] - pd.Timedelta(days=2), receivedAt=lambda d: d["receivedAt"] - pd.Timedelta(seconds=1))
+    mixed = pd.concat([raw.sample(frac=1.0, random_state=3), moved])
+    schema = pq.read_schema(os.path.join(data_dir("sf0.01"), "pageviews.parquet")).remove_metadata()
+    split_files(pa.Table.from_pandas(mixed, schema, preserve_index=False), tmp_path / "src", 2, "pageviews")
+    w, stream = str(tmp_path), lambda: pv.view_stream(spark, str(tmp_path / "src"), files_per_batch=1)
+    pv.ingest(stream(), f"{w}/v", f"{w}/cp")
+    got = pv.read_views(spark, f"{w}/v").toPandas().sort_values("viewId")
+    want = first_deliveries(mixed).sort_values("viewId")
+    assert (got["receivedAt"].values == want["receivedAt"].values).all() and (got["url"].values == want["url"].values).all()
+    from pressroom.operators.traffic import site_views
+
+    views = site_views(spark.createDataFrame(mixed), ("visitorId",), humans_only=False)
+    pv.daily_counts(stream(), f"{w}/v1", f"{w}/daily", f"{w}/cp1")
+    daily = views.groupBy(F.to_date("ts").alias("day"), "path").agg(F.count(F.lit(1)).alias("views"), F.count_distinct("visitorId").alias("visitors"))
+    got = pv.read_daily(spark, f"{w}/daily")
+    assert got.exceptAll(daily).count() == 0 and daily.exceptAll(got).count() == 0
+    pv.hourly_counts(stream(), f"{w}/v2", f"{w}/hourly", f"{w}/cp2")
+    hourly = views.groupBy(F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("windowStart"), pv.page_kind(F.col("path")).alias("kind")).agg(F.count(F.lit(1)).alias("views"))
+    got = pv.read_hourly(spark, f"{w}/hourly").drop("windowEnd")
+    assert got.exceptAll(hourly).count() == 0 and hourly.exceptAll(got).count() == 0
+
+
 def test_gdocs_stream_ignores_older_and_repeated_revisions(spark, tmp_path):
     t = pq.read_table(os.path.join(data_dir("sf0.01"), "posts_gdocs.parquet")).to_pandas()
     shuffled = pd.concat([t, t.head(50)]).sample(frac=1.0, random_state=5)
