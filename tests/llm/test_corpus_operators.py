@@ -132,6 +132,20 @@ def test_mixture_stays_within_a_block_of_every_share(spark):
     assert mixing.mix(df.limit(0), mixing.power_shares(df.limit(0))).count() == 0
 
 
+@pytest.mark.parametrize("sizes", [[4] * 1001, [1 + 3000 // (i + 1) for i in range(1200)], [900, 800, 1]])
+def test_every_source_has_its_share_however_many_there_are(spark, sizes):
+    rows = [(k, f"s{i}") for i, n in enumerate(sizes) for k in range(n)] + [(k, None) for k in range(30)]
+    df = spark.createDataFrame(rows, "doc_id long, source string")
+    got = mixing.mix(df, mixing.power_shares(df), block_rows=1).toPandas()
+    assert len(got) == len(rows) and got["slot"].is_unique
+    weights = {f"s{i}": n**0.5 for i, n in enumerate(sizes)} | {"": 30**0.5}
+    total = sum(weights.values())
+    for source, own in got.assign(source=got["source"].fillna("")).groupby("source"):
+        at, share = np.sort(own["slot"].to_numpy()), weights[source] / total
+        # Shares of a hundredth or more are rounded by a hundredth of themselves at most.
+        assert (np.abs(np.arange(len(at)) + 0.5 - at * share) <= 2.5 + 0.011 * at * share).all()
+
+
 def test_vectors_link_like_by_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(6, 20))
