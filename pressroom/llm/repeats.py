@@ -1,14 +1,18 @@
-"""Substring deduplication by hashing lines and the sentences in them.
+"""Substring deduplication by hashing lines, the sentences in them and parts of long sentences.
 
 Passages are pasted into lines as often as between them, so the units are lines cut at sentence
-ends.  Each unit is normalised and hashed, digests are grouped over the whole corpus, the earliest
-occurrence stays, and every later one is cut out of its document.  What stays keeps its place in the
-original text.
+ends, and long sentences are cut again at words that their own surroundings pick.  Each unit is
+normalised and hashed, digests are grouped over the whole corpus, the earliest occurrence stays, and
+every later one is cut out of its document.  A passage seldom begins and ends with a unit, so each cut
+grows word by word as long as the text around it is that around the earliest occurrence.  What stays
+keeps its place in the original text.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -18,8 +22,61 @@ from xxhash import xxh3_64_intdigest
 
 from pressroom.llm.shared import stored
 
+#: Letters of scripts that put no blanks between words: Thai to Burmese, Khmer, kana and ideographs.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_DENSE = re.compile(f"[{_UNSPACED}]")
+_WORD = re.compile(rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+")
 _BREAK = re.compile(r"[.!?。！？]\s+|\n\s*|\Z")
+_SOLID = re.compile(r"\S+")
+_BLANKS = re.compile(r"[^\S\n]*")
 _SPANS = "array<struct<start:int,end:int>>"
+#: Of so many words in a row without a sentence end, one ends a unit.
+WINDOW = 20
+
+
+def _code(word: str) -> int:
+    return crc32(word.lower().encode("utf-8", "replace"))
+
+
+def _picked(codes: list[int]) -> list[int]:
+    """Positions of the least code of every ``WINDOW`` codes in a row, the last one if equal."""
+    out, at = [], -1
+    for end in range(WINDOW, len(codes) + 1):
+        start = end - WINDOW
+        if at < start:
+            least = min(codes[start:end])
+            at = end - 1 - codes[start:end][::-1].index(least)
+        elif codes[end - 1] <= codes[at]:
+            at = end - 1
+        else:
+            continue
+        out.append(at)
+    return out
+
+
+def _pieces(text: str):
+    """(start, end, words, end if cut) of each piece of a text that has words."""
+    at, fresh, dense = 0, True, _DENSE.search(text) is not None
+    for m in _BREAK.finditer(text):
+        line_end, end = "\n" in m[0], m.end()
+        part = text[at:end]
+        words = _WORD.findall(part.lower()) if dense else part.lower().split()
+        if words:
+            # The white space behind goes along, but not the break of a line that keeps its beginning.
+            last = m.start() + (m[0][0] != "\n") if line_end and not fresh else end
+            if len(words) >= WINDOW:
+                spans, done = [w.start() + at for w in _WORD.finditer(part)] if dense else [w.start() + at for w in _SOLID.finditer(part)], 0
+                for k in _picked([_code(w) for w in words]):
+                    if k + 1 < len(words):
+                        yield at, spans[k + 1], words[done : k + 1], spans[k + 1]
+                        at, done = spans[k + 1], k + 1
+                words = words[done:]
+            yield at, end, words, last
+        at, fresh = end, line_end
+
+
+def _length(words: list[str]) -> int:
+    return len(words)
 
 
 def _units(text: str, min_words: int) -> tuple[list[int], list[int], list[int]]:
@@ -29,25 +86,45 @@ def _units(text: str, min_words: int) -> tuple[list[int], list[int], list[int]]:
     those before it as that takes.  So a short sentence counts as a repeat inside a repeated
     passage only.  Units at the beginning of a text that have too little before them are left out.
     """
-    starts, ends, digests, back, have, at, fresh = [], [], [], [], 0, 0, True
-    for m in _BREAK.finditer(text):
-        line_end, end = "\n" in m[0], m.end()
-        words = text[at:end].lower().split()
-        if words:
-            back.append(words)
-            have += len(words)
-            while have - len(back[0]) >= min_words:
-                have -= len(back.pop(0))
-            if have >= min_words:
-                whole = " ".join(words) if len(back) == 1 else " ".join(w for unit in back for w in unit)
-                starts.append(at)
-                # The white space behind goes along, but not the break of a line that keeps its beginning.
-                ends.append(m.start() + (m[0][0] != "\n") if line_end and not fresh else end)
-                digests.append(xxh3_64_intdigest(whole.encode("utf-8", "replace")))
-        at, fresh = end, line_end
+    starts, ends, digests, back, have = [], [], [], [], 0
+    for at, _, words, last in _pieces(text):
+        back.append((words, _length(words)))
+        have += back[-1][1]
+        while have - back[0][1] >= min_words:
+            have -= back.pop(0)[1]
+        if have >= min_words:
+            whole = " ".join(words) if len(back) == 1 else " ".join(w for unit, _ in back for w in unit)
+            starts.append(at)
+            ends.append(last)
+            digests.append(xxh3_64_intdigest(whole.encode("utf-8", "replace")))
     return starts, ends, digests
 
 
+def _around(min_words: int):
+    """Codes of the words before (nearest first) and behind the units that begin at given offsets.
+
+    Words before reach over the units that are too short to be found by themselves, and one more.
+    """
+
+    def run(texts: pd.Series, starts: pd.Series) -> pd.Series:
+        rows = []
+        for text, wanted in zip(texts, starts):
+            pieces, wanted, found = list(_pieces(text or "")), set(wanted.tolist()), []
+            for k, piece in enumerate(pieces):
+                if piece[0] in wanted:
+                    before, have, i = [], 0, k
+                    while i and have < min_words:
+                        i -= 1
+                        before += pieces[i][2][::-1]
+                        have += _length(pieces[i][2])
+                    behind = pieces[k + 1][2] if k + 1 < len(pieces) else []
+                    found.append({"start": piece[0], "before": [_code(w) for w in before], "behind": [_code(w) for w in behind]})
+            rows.append(found)
+        return pd.Series(rows)
+
+    return F.pandas_udf(run, "array<struct<start:int,before:array<long>,behind:array<long>>>")
+
+
 def _hashed(min_words: int):
     def run(texts: pd.Series) -> pd.DataFrame:
         rows = [_units(t or "", min_words) for t in texts]
@@ -61,21 +138,44 @@ def _hashed(min_words: int):
     return F.pandas_udf(run, "start array<int>, digest array<long>")
 
 
+def _same(spans: list[tuple[int, int]], text: str, codes) -> int:
+    """How many of the words at ``spans`` have the given codes, up to the first that differs."""
+    n = 0
+    for (a, b), code in zip(spans, codes):
+        if _code(text[a:b]) != code:
+            break
+        n += 1
+    return n
+
+
 def _cut(min_words: int):
-    def run(texts: pd.Series, starts: pd.Series, digests: pd.Series) -> pd.DataFrame:
+    def run(texts: pd.Series, cuts: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, at, digest in zip(texts, starts, digests):
-            if text is None or at is None:
+        for text, later in zip(texts, cuts):
+            if text is None or later is None:
                 rows.append((text, [{"start": 0, "end": len(text)}] if text else [], []))
                 continue
-            later, removed = set(zip(at.tolist(), digest.tolist())), []
+            later, removed, spans = {(c["start"], c["digest"]): c for c in later}, [], None
             s, e, d = _units(text, min_words)
-            for start, end, h in zip(s, e, np.array(d, np.uint64).view(np.int64).tolist()):
-                if (start, h) in later:
-                    if removed and removed[-1]["end"] == start:
-                        removed[-1]["end"] = end
-                    else:
-                        removed.append({"start": start, "end": end})
+            units = [(a, b, later.get((a, h))) for a, b, h in zip(s, e, np.array(d, np.uint64).view(np.int64).tolist())]
+            for k, (start, end, c) in enumerate(units):
+                if c is None:
+                    continue
+                if spans is None:
+                    spans = [w.span() for w in (_WORD if _DENSE.search(text) else _SOLID).finditer(text)]
+                    firsts = [a for a, _ in spans]
+                if not (k and units[k - 1][2]) and c["before"] is not None:
+                    i = bisect_left(firsts, start)
+                    n = _same(spans[max(0, i - len(c["before"])) : i][::-1], text, c["before"])
+                    start = firsts[i - n] if n else start
+                if not (k + 1 < len(units) and units[k + 1][2]) and c["behind"] is not None:
+                    i = bisect_left(firsts, end)
+                    n = _same(spans[i : i + len(c["behind"])], text, c["behind"])
+                    end = _BLANKS.match(text, spans[i + n - 1][1]).end() if n else end
+                if removed and removed[-1]["end"] >= start:
+                    removed[-1]["end"] = max(end, removed[-1]["end"])
+                else:
+                    removed.append({"start": start, "end": end})
             edges = [0, *(x for r in removed for x in (r["start"], r["end"])), len(text)]
             kept = [{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2]) if a < b]
             rows.append(("".join(text[k["start"] : k["end"]] for k in kept), kept, removed))
@@ -95,7 +195,7 @@ def without_repeats(docs: DataFrame, min_words: int = 8) -> DataFrame:
     doc_id rank first.  Columns of the input named like the added ones are replaced.
 
     A very frequent unit is a partial aggregate first and then one side of a join that Spark can
-    split.  The texts themselves are moved once.
+    split.  Texts are moved once to look around earliest occurrences and once to be cut.
     """
     hashed = docs.select("doc_id", _hashed(min_words)("text").alias("u"))
     units = stored(
@@ -104,12 +204,18 @@ def without_repeats(docs: DataFrame, min_words: int = 8) -> DataFrame:
     at = F.struct("doc_id", "start")
     repeated = units.groupBy("digest").agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first <> last")
     repeated = stored(repeated.select("digest", "first"), "repeated-units")  # so that the join has no aggregate in it
-    later = units.join(repeated, "digest").where(at != F.col("first"))
-    cuts = later.groupBy("doc_id").agg(F.collect_set(F.struct("start", "digest")).alias("cuts")).withColumnRenamed("doc_id", "cut_id")
+    wanted = repeated.where("first.doc_id is not null").groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_set("first.start").alias("starts"))
+    around = docs.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", F.explode(_around(min_words)("text", "starts")).alias("a"))
+    around = around.groupBy("doc_id", "a.start").agg(F.min(F.struct("a.before", "a.behind")).alias("a"))
+    known = repeated.select("digest", "first", "first.doc_id", "first.start").join(around, ["doc_id", "start"], "left")
+    known = stored(known.select("digest", "first", "a.before", "a.behind"), "repeated-units-around")
+    later = units.join(known, "digest").where(at != F.col("first"))
+    cut = F.struct("start", "digest", "before", "behind")
+    cuts = later.groupBy("doc_id").agg(F.collect_set(cut).alias("cuts")).withColumnRenamed("doc_id", "cut_id")
     # The row is packed so that no name of the input can clash with one used here.
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     done = rows.join(cuts, F.col("row.doc_id").eqNullSafe(F.col("cut_id")), "left").select(
-        "row", _cut(min_words)(F.col("row.text"), F.col("cuts.start"), F.col("cuts.digest")).alias("done")
+        "row", _cut(min_words)(F.col("row.text"), F.col("cuts")).alias("done")
     )
     columns = [F.col("done.text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c not in ("kept", "removed")]
     return done.select(*columns, "done.kept", "done.removed")

@@ -100,6 +100,13 @@ def test_repeats_keep_the_first_and_offsets_fit(spark):
     assert repeats.without_repeats(df.limit(0)).count() == 0
 
 
+def test_repeats_are_cut_to_the_word_wherever_they_are_pasted(spark):
+    long, short = prose(21, 55)[:-1].lower(), "Ba ko. Li mu te. Ran sil. " + prose(22, 20)
+    rows = [(1, f"{prose(23, 9)[:-1]} {long} {prose(24, 9)}"), (2, f"{prose(35, 30)[:-1]} {long} {prose(26, 30)}"), (3, prose(27, 9) + " " + short), (4, f"{prose(28, 9)[:-1]} {short} {prose(29, 9)}")]
+    text = {r.doc_id: r.text for r in repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert text == {1: rows[0][1], 2: f"{prose(35, 30)[:-1]} {prose(26, 30)}", 3: rows[2][1], 4: f"{prose(28, 9)[:-1]} {prose(29, 9)}"}
+
+
 def test_benchmark_items_are_found_like_by_brute_force(spark):
     items = [(i, prose(100 + i, 15 + 7 * i)) for i in range(12)] + [(50, None), (51, "too short"), (0, prose(100, 15))]
     docs = [(i, prose(i, 3000)[:-1] + " " + items[i][1].upper().replace(" ", " - ") + prose(i + 40, 50)) for i in range(12)]
