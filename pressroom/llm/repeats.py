@@ -26,7 +26,7 @@ from pressroom.llm.shared import stored
 _UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
 _DENSE = re.compile(f"[{_UNSPACED}]")
 _WORD = re.compile(rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+")
-_BREAK = re.compile(r"[.!?。！？]\s+|\n\s*|\Z")
+_BREAK = re.compile(r"[.!?]\s+|[。！？]\s*|\n\s*|\Z")
 _SOLID = re.compile(r"\S+")
 _BLANKS = re.compile(r"[^\S\n]*")
 _SPANS = "array<struct<start:int,end:int>>"
@@ -75,8 +75,9 @@ def _pieces(text: str):
         at, fresh = end, line_end
 
 
-def _length(words: list[str]) -> int:
-    return len(words)
+def _length(words: list[str]) -> float:
+    """Words of a piece; two letters of a script without blanks count as one."""
+    return len(words) - sum(map(bool, map(_DENSE.match, words))) / 2 if _DENSE.match(words[0]) or _DENSE.match(words[-1]) else len(words)
 
 
 def _units(text: str, min_words: int) -> tuple[list[int], list[int], list[int]]:

@@ -107,6 +107,15 @@ def test_repeats_are_cut_to_the_word_wherever_they_are_pasted(spark):
     assert text == {1: rows[0][1], 2: f"{prose(35, 30)[:-1]} {prose(26, 30)}", 3: rows[2][1], 4: f"{prose(28, 9)[:-1]} {prose(29, 9)}"}
 
 
+def test_repeats_in_text_without_blanks(spark):
+    pick = random.Random(31)
+    han = lambda n: "".join(chr(pick.randrange(0x4E00, 0x9F00)) for _ in range(n))  # made-up text
+    passage = "。".join(han(18) for _ in range(4)) + "。"
+    rows = [(1, han(15) + "！" + passage + han(15)), (2, han(30) + "。" + passage + han(9) + "。"), (3, "\u0e01" + passage[:70])]
+    text = {r.doc_id: r.text for r in repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert text == {1: rows[0][1], 2: rows[1][1].replace(passage, ""), 3: "\u0e01"}
+
+
 def test_benchmark_items_are_found_like_by_brute_force(spark):
     items = [(i, prose(100 + i, 15 + 7 * i)) for i in range(12)] + [(50, None), (51, "too short"), (0, prose(100, 15))]
     docs = [(i, prose(i, 3000)[:-1] + " " + items[i][1].upper().replace(" ", " - ") + prose(i + 40, 50)) for i in range(12)]
