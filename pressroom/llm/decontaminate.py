@@ -11,13 +11,17 @@ all documents in one pass without a shuffle.
 
 from __future__ import annotations
 
+import re
 import string
+import unicodedata
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pressroom.llm.shared import UNSPACED
+
 #: Characters of benchmark text that one block holds at most, single longer items aside.
 BLOCK_CHARS = 4_000_000
 GROUP_BYTES = 1 << 20
@@ -30,6 +34,28 @@ _BASE, _STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1342543DE82EF95)
 _SALTS = _RANDOM.integers(0, 1 << 63, MINIMA, np.uint64)
 _FACTORS = _RANDOM.integers(0, 1 << 62, MINIMA, np.uint64) << np.uint64(1) | np.uint64(1)
 _LETTERS = bytes(c if chr(c) in string.ascii_letters + string.digits or c > 127 else 32 for c in range(256))
+_OTHER = re.compile(r"[^\x00-\x7f]+")
+_UNSPACED = re.compile(f"[{UNSPACED}]")
+
+
+class _Plain(dict):
+    """For each character met so far: itself, a blank if it is no letter, mark or number, or a word of its own."""
+
+    def __missing__(self, code: int) -> str:
+        c = chr(code)
+        kind = unicodedata.category(c)[0]
+        self[code] = " " if kind not in "LMN" else f" {c} " if _UNSPACED.match(c) else c
+        return self[code]
+
+
+_PLAIN = _Plain()
+
+
+def _encoded(text: str) -> bytes:
+    text = text.lower()
+    if not text.isascii():
+        text = _OTHER.sub(lambda m: m[0].translate(_PLAIN), text)
+    return text.encode("utf-8", "replace").translate(_LETTERS) + b" "
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -63,9 +89,10 @@ def _word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
 def shingles(texts: list[str], words_each: int) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all word shingles of the texts, and how many each text has.
 
-    Words are runs of letters, digits and non-ASCII characters in lower case.
+    Words are runs of letters, marks and numbers in lower case.  In scripts without blanks between words
+    each letter is one.
     """
-    encoded = [t.lower().encode("utf-8", "replace").translate(_LETTERS) + b" " for t in texts]
+    encoded = [_encoded(t) for t in texts]
     data, bounds = b"".join(encoded), np.cumsum([0, *map(len, encoded)])
     words, at, a = [], [], 0
     while a < len(data):

@@ -20,12 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from pressroom.llm.shared import stored
+from pressroom.llm.shared import UNSPACED, stored
 
-#: Letters of scripts that put no blanks between words: Thai to Burmese, Khmer, kana and ideographs.
-_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
-_DENSE = re.compile(f"[{_UNSPACED}]")
-_WORD = re.compile(rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+")
+_DENSE = re.compile(f"[{UNSPACED}]")
+_WORD = re.compile(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")
 _BREAK = re.compile(r"[.!?]\s+|[。！？]\s*|\n\s*|\Z")
 _SOLID = re.compile(r"\S+")
 _BLANKS = re.compile(r"[^\S\n]*")

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from pressroom.session import new_work_dir, work_root
 
+#: Letters of scripts that put no blanks between words, for a character class: Thai to Burmese, Khmer, kana, ideographs.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+
 
 def settled(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder, so later steps reread it instead of redoing it."""

@@ -132,6 +132,14 @@ def test_benchmark_items_are_found_like_by_brute_force(spark):
     assert decontaminate.contaminations(df, bench.limit(0)).count() == 0
 
 
+def test_benchmark_items_match_whatever_their_punctuation(spark):
+    item = "It's said that " + prose(60, 12)[:-1] + " \"isn't\" " + prose(61, 12)
+    han = "".join(chr(0x4E00 + 37 * k) for k in range(20))  # made-up text
+    docs = [(1, item.replace("'", "\u2019").replace('"', "\u201c").replace(" ", "\u00a0", 3)), (2, f"\u4e8c\u3002{han[:10]}\u3001{han[10:]}\u3002")]
+    got = decontaminate.contaminations(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(1, item), (2, han)], "item_id long, text string"))
+    assert sorted(map(tuple, got.collect())) == [(1, 1, 1.0), (2, 2, 1.0)]
+
+
 def test_mixture_stays_within_a_block_of_every_share(spark):
     rows = [(i, "abcd"[i % 4] if i % 8 else "a") for i in range(4000)] + [(None, None), (7, "d"), (7, "d")]
     shares = {"a": 5, "b": 3, "c": 1}
