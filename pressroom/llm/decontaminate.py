@@ -3,7 +3,8 @@
 MinHash estimates resemblance, which is tiny between a test item of 30 words and a document of
 20,000.  So items are partitioned by their number of shingles, and for each partition documents are
 looked at in segments of about that size.  An item that shares one of its minima with a segment is a
-candidate, and is verified by exact containment of its shingles in the whole document.
+candidate, and is verified by exact containment of its shingles in the whole document.  The shortest items
+are candidates wherever one of their shingles is.
 
 The items are a stated query set: they are taken in blocks of bounded size, and each block visits
 all documents in one pass without a shuffle.
@@ -27,6 +28,8 @@ BLOCK_CHARS = 4_000_000
 GROUP_BYTES = 1 << 20
 MINIMA = 32
 SMALLEST = 8
+#: Items of up to so many shingles are looked up by each of them, as minima of a segment could miss them.
+FEW = 4
 
 _RANDOM = np.random.default_rng(11)
 _BYTE_VALUES = _RANDOM.integers(0, 1 << 63, 256, np.uint64) << np.uint64(1) | np.uint64(1)
@@ -116,6 +119,23 @@ def _permuted(hashes: np.ndarray, k: int) -> np.ndarray:
     return (hashes ^ _SALTS[k]) * _FACTORS[k]
 
 
+def _lookup(values: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A bitmap that tells most other values apart, the values in order, and the member of each."""
+    order = np.argsort(values, kind="stable")
+    seen = np.zeros(1 << max(16, (8 * len(values)).bit_length()), bool)
+    seen[values & np.uint64(len(seen) - 1)] = True
+    return seen, values[order], members[order]
+
+
+def _hits(lookup: tuple[np.ndarray, np.ndarray, np.ndarray], values: np.ndarray):
+    """(position, members) of each of ``values`` that the lookup holds."""
+    seen, known, members = lookup
+    hits = np.flatnonzero(seen[values & np.uint64(len(seen) - 1)])
+    left, right = np.searchsorted(known, values[hits]), np.searchsorted(known, values[hits], "right")
+    for h, a, b in zip(hits[left < right], left[left < right], right[left < right]):
+        yield h, members[a:b]
+
+
 class ItemIndex:
     """The minima of a block of items by size partition, and each item's shingles."""
 
@@ -126,15 +146,15 @@ class ItemIndex:
         self.items = [(i, np.unique(p)) for i, p in zip(ids, parts) if len(p)]
         self.minima = {}
         by_size = {}
-        for n, (_, p) in enumerate(self.items):
+        few = [n for n, (_, p) in enumerate(self.items) if len(p) <= FEW]
+        self.few = _lookup(np.concatenate([self.items[n][1] for n in few]), np.repeat(few, [len(self.items[n][1]) for n in few])) if few else None
+        for n in sorted(set(range(len(self.items))) - set(few)):
+            p = self.items[n][1]
             by_size.setdefault(max(SMALLEST, 1 << (len(p) - 1).bit_length()), []).append(n)
         for size, members in sorted(by_size.items()):
             for k in range(MINIMA):
                 values = np.array([_permuted(self.items[n][1], k).min() for n in members], np.uint64)
-                order = np.argsort(values, kind="stable")
-                seen = np.zeros(1 << max(16, (8 * len(values)).bit_length()), bool)
-                seen[values & np.uint64(len(seen) - 1)] = True
-                self.minima[size, k] = (seen, values[order], np.array(members)[order])
+                self.minima[size, k] = _lookup(values, np.array(members))
 
     def find(self, texts: list[str], threshold: float) -> list[list[tuple]]:
         """For each text the (item, containment) pairs that reach ``threshold``."""
@@ -142,9 +162,25 @@ class ItemIndex:
         found, offsets = [[] for _ in texts], np.cumsum(np.concatenate(([0], counts)))
         if not len(hashes) or not self.items:
             return found
+        pairs = set()
+        if self.few:
+            for h, members in _hits(self.few, hashes):
+                doc = int(np.searchsorted(offsets, h, "right")) - 1
+                pairs.update((doc, int(n)) for n in members)
+        if self.minima:
+            pairs |= self._by_minima(hashes, counts, offsets)
+        for doc, n in sorted(pairs):
+            item, own = self.items[n]
+            share = float(np.isin(own, hashes[offsets[doc] : offsets[doc + 1]]).mean())
+            if share >= threshold:
+                found[doc].append((item, share))
+        return found
+
+    def _by_minima(self, hashes: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int]]:
+        """(text, item) wherever a segment of the text and the item share a minimum."""
         least = min(size for size, _ in self.minima)
         pieces = -(-counts // least)
-        owner = np.repeat(np.arange(len(texts)), pieces)
+        owner = np.repeat(np.arange(len(counts)), pieces)
         piece = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         # One column for each piece of a text; the last piece repeats its last shingle.
         rows = offsets[owner] + np.minimum(piece * least + np.arange(least)[:, None], counts[owner] - 1)
@@ -154,18 +190,10 @@ class ItemIndex:
         for k in range(MINIMA):
             small = _permuted(laid, k).min(axis=0)
             for size in heads:
-                seen, values, members = self.minima[size, k]
                 low = np.minimum.reduceat(small, heads[size])
-                hits = np.flatnonzero(seen[low & np.uint64(len(seen) - 1)])
-                left, right = np.searchsorted(values, low[hits]), np.searchsorted(values, low[hits], "right")
-                for h, a, b in zip(hits[left < right], left[left < right], right[left < right]):
-                    pairs.update((int(owner[heads[size][h]]), int(n)) for n in members[a:b])
-        for doc, n in sorted(pairs):
-            item, own = self.items[n]
-            share = float(np.isin(own, hashes[offsets[doc] : offsets[doc + 1]]).mean())
-            if share >= threshold:
-                found[doc].append((item, share))
-        return found
+                for h, members in _hits(self.minima[size, k], low):
+                    pairs.update((int(owner[heads[size][h]]), int(n)) for n in members)
+        return pairs
 
 
 def _finder(index: ItemIndex, threshold: float):

@@ -140,6 +140,13 @@ def test_benchmark_items_match_whatever_their_punctuation(spark):
     assert sorted(map(tuple, got.collect())) == [(1, 1, 1.0), (2, 2, 1.0)]
 
 
+def test_shortest_benchmark_items_are_never_missed():
+    items = [" ".join(prose(1000 + i, 5 + i % 4).split()) for i in range(1000)]
+    index = decontaminate.ItemIndex(list(range(1000)), items, 5)
+    found = index.find([f"{prose(i, 20)} {item} {prose(i + 1, 20)}" for i, item in enumerate(items)], 0.8)
+    assert all((i, 1.0) in row for i, row in enumerate(found))
+
+
 def test_mixture_stays_within_a_block_of_every_share(spark):
     rows = [(i, "abcd"[i % 4] if i % 8 else "a") for i in range(4000)] + [(None, None), (7, "d"), (7, "d")]
     shares = {"a": 5, "b": 3, "c": 1}
