@@ -24,6 +24,10 @@ _MARKS = frozenset(
     "pager pagination popup promo promotion related replies respond share sharing sidebar social sponsor sponsored subscribe "
     "toolbar widget".split()
 )
+#: Words that change nothing about a mark beside them, as in site-footer or comments-area.
+_NEUTRAL = frozenset("area block bottom box container content inner left list main outer page post right section site top wrap wrapper".split())
+#: Share of a page's own text from which an element holds the article, whatever its marks say.
+_MOST = 0.75
 _WORD = re.compile(r"[a-z]+")
 _ARTICLE = frozenset(("article", "main"))
 
@@ -31,17 +35,43 @@ _ARTICLE = frozenset(("article", "main"))
 def _left_out(element: Element) -> bool:
     if element.name in _FURNITURE:
         return True
-    if not element.attributes or element.name in ("html", "body", "article", "main"):
+    get = element.attributes.get
+    return element.name not in ("html", "body", *_ARTICLE) and (get("hidden") is not None or get("aria-hidden") == "true")
+
+
+def _marked(element: Element) -> bool:
+    """Whether a whole name in class, id or role is a mark; has-sidebar and elementor-widget are none."""
+    if not element.attributes or element.name in ("html", "body", *_ARTICLE):
         return False
     get = element.attributes.get
-    if get("hidden") is not None or get("aria-hidden") == "true":
-        return True
-    return not _MARKS.isdisjoint(_WORD.findall(f"{get('class', '')} {get('id', '')} {get('role', '')}".lower()))
+    for name in f"{get('class', '')} {get('id', '')} {get('role', '')}".lower().split():
+        words = set(_WORD.findall(name)) - _NEUTRAL
+        if words and words <= _MARKS:
+            return True
+    return False
+
+
+def _article_blocks(root: Element) -> list[tuple[Element, str, int]]:
+    """Blocks of text outside furniture and marked elements, unless those hold most of the text."""
+    found, sizes, total = list(blocks(root, _left_out)), {}, 0
+    above: dict[Element | None, tuple] = {None: ()}  # the marked elements around each element
+    for owner, text, linked in found:
+        path, at = [], owner
+        while at not in above:
+            path.append(at)
+            at = at.parent
+        for element in reversed(path):
+            above[element] = (*above[element.parent], element) if _marked(element) else above[element.parent]
+        total += len(text) - linked
+        for element in above[owner]:
+            sizes[element] = sizes.get(element, 0) + len(text) - linked
+    drop = {element for element, size in sizes.items() if size <= _MOST * total}
+    return list(blocks(root, lambda e: e in drop or _left_out(e))) if drop else found
 
 
 def main_text(html: str) -> str:
     """The article's blocks in page order, joined by blank lines; empty if the page has no text."""
-    found = list(blocks(parse(html), _left_out))
+    found = _article_blocks(parse(html))
     scores: dict[Element, float] = {}
     for owner, text, linked in found:
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))

@@ -271,6 +271,8 @@ def test_warc_derivatives_refer_to_their_response(spark):
     ("<body><nav><p>Menu, menu, menu</nav><article><h1>Title</h1><p><b>One,  two<br>three<p>Four &amp; five</article><footer>End</footer>", "Title\n\nOne, two three\n\nFour & five"),
     ("<div id=top><a href=x>Home</a> <a href=y>News</a></div><div class=story><p>A long enough line, with commas, and more.</p><p>Next.</p><ul><li>a<li>b</ul></div><div class='user comments'><p>First, first, first!</p></div>", "A long enough line, with commas, and more.\n\nNext.\n\na\n\nb"),
     ("<article><p>Text</p><script>var a='</p>';</script><aside>Ad</aside><form><p>Sign up</p></form><!-- <p>no</p> --></article>", "Text"),
+    ("<div class='layout with-comments'><div class='elementor-widget elementor-widget-text-editor'><p>First part, of the text.</p></div><div class='elementor-widget'><p>Second part, of it.</p></div><div class='elementor-widget'><p>Third part, of it.</p></div><div class='elementor-widget'><p>Last part, of it.</p></div></div><div class='site-footer'><p>Imprint, and more</p></div>", "First part, of the text.\n\nSecond part, of it.\n\nThird part, of it.\n\nLast part, of it."),
+    ("<div class=widget><p>A whole article, in a box with a misleading name, and long.</p><div class=share><p>Share</p></div></div>", "A whole article, in a box with a misleading name, and long."),
     ("", ""), ("just text", "just text"), ("<p>" * 3000 + "deep", "deep"), ("<div>" * 3000 + "deep", "deep"), ("<a <b", "<a <b"), ("<script>never closed", ""),
 ])
 def test_main_text(html, text):
