@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressroom.llm import article, decontaminate, language, mixing, repeats, simhash, tokens, vectors
+from pressroom.llm import article, decontaminate, language, mixing, packing, repeats, simhash, tokens, vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,3 +62,13 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page and its length in code points."""
     pages = _table(spark, folder, "pages").select("page_id", "url", article.extract(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def packed_documents(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Where every token of every document goes in training sequences of 4096, with a checksum of each piece's ids.
+
+    Sources keep their share of all tokens throughout.  Id 2 closes a document.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.packed(_table(spark, folder, "documents"), path, end=2)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -1,9 +1,12 @@
-"""Helpers that several corpus operators share: lineage cuts and connected components."""
+"""Helpers that several corpus operators share: lineage cuts, connected components and running totals."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from pressroom.session import new_work_dir, work_root
 
@@ -51,3 +54,30 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _summed(amount: str):
+    def run(batches):
+        total = 0
+        for batch in batches:
+            amounts = batch.column(amount).to_numpy(zero_copy_only=False)
+            ends = total + np.cumsum(amounts)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ends - amounts)], names=[*batch.schema.names, "behind"])
+            total = ends[-1] if len(ends) else total
+
+    return run
+
+
+def running_totals(rows: DataFrame, order: list[str], amount: str) -> DataFrame:
+    """``rows`` with ``behind``: the sum of the long column ``amount`` over all rows before, in order, nulls first.
+
+    Rows are dealt out in ranges of ``order`` and summed up range by range, so neither the whole nor a
+    group of it is sorted in one task.  Rows equal in ``order`` take any order among themselves; the
+    result is stored, so it stays the same.
+    """
+    sums = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_summed(amount), StructType([*rows.schema, StructField("behind", LongType())]))
+    ranges = stored(sums.withColumn("range", F.spark_partition_id()), "running-totals")
+    # One row for each range, whatever the size of the table.
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.groupBy("range").agg(F.sum(amount).alias("size")).select("range", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("range_start"))
+    return ranges.join(F.broadcast(starts), "range").withColumn("behind", F.col("behind") + F.col("range_start")).drop("range", "range_start")
