@@ -4,7 +4,7 @@ Passages are pasted into lines as often as between them, so the units are lines
 ends, and long sentences are cut again at words that their own surroundings pick.  Each unit is
 normalised and hashed, digests are grouped over the whole corpus, the earliest occurrence stays, and
 every later one is cut out of its document.  A passage seldom begins and ends with a unit, so each cut
-grows word by word as long as the text around it is that around the earliest occurrence.  What stays
+grows word by word as long as the text around it is that around the earliest occurrence in another document.  What stays
 keeps its place in the original text.
 """
 
@@ -16,7 +16,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -105,6 +105,9 @@ def _around(min_words: int):
     Words before reach over the units that are too short to be found by themselves, and one more.
     """
 
+    def codes(words: list[str]) -> np.ndarray:
+        return np.fromiter(map(_code, words), np.uint32, len(words)).view(np.int32)
+
     def run(texts: pd.Series, starts: pd.Series) -> pd.Series:
         rows = []
         for text, wanted in zip(texts, starts):
@@ -117,11 +120,11 @@ def _around(min_words: int):
                         before += pieces[i][2][::-1]
                         have += _length(pieces[i][2])
                     behind = pieces[k + 1][2] if k + 1 < len(pieces) else []
-                    found.append({"start": piece[0], "before": [_code(w) for w in before], "behind": [_code(w) for w in behind]})
+                    found.append({"start": piece[0], "before": codes(before), "behind": codes(behind)})
             rows.append(found)
         return pd.Series(rows)
 
-    return F.pandas_udf(run, "array<struct<start:int,before:array<long>,behind:array<long>>>")
+    return F.pandas_udf(run, "array<struct<start:int,before:array<int>,behind:array<int>>>")
 
 
 def _hashed(min_words: int):
@@ -137,16 +140,41 @@ def _hashed(min_words: int):
     return F.pandas_udf(run, "start array<int>, digest array<long>")
 
 
-def _same(spans: list[tuple[int, int]], text: str, codes) -> int:
-    """How many of the words at ``spans`` have the given codes, up to the first that differs."""
+def _same(words: list[tuple[int, int]], text: str, codes) -> int:
+    """How many of ``words`` have the given codes, up to the first that differs."""
     n = 0
-    for (a, b), code in zip(spans, codes):
+    for (a, b), code in zip(words, codes.view(np.uint32).tolist()):
         if _code(text[a:b]) != code:
             break
         n += 1
     return n
 
 
+def _removed(text: str, later: dict, min_words: int) -> list[dict]:
+    """Spans to cut out of a text, given its later copies of units by (start, digest)."""
+    starts, ends, digests = _units(text, min_words)
+    digests = np.array(digests, np.uint64).view(np.int64).tolist()
+    copies = [later.get(key) for key in zip(starts, digests)]
+    words = [w.span() for w in (_WORD if _DENSE.search(text) else _SOLID).finditer(text)]
+    firsts, removed = [a for a, _ in words], []
+    for k, (start, end, c) in enumerate(zip(starts, ends, copies)):
+        if c is None:
+            continue
+        if c["before"] is not None and not (k and copies[k - 1]):
+            i = bisect_left(firsts, start)
+            n = _same(words[max(0, i - len(c["before"])) : i][::-1], text, c["before"])
+            start = firsts[i - n] if n else start
+        if c["behind"] is not None and not (k + 1 < len(copies) and copies[k + 1]):
+            i = bisect_left(firsts, end)
+            n = _same(words[i : i + len(c["behind"])], text, c["behind"])
+            end = _BLANKS.match(text, words[i + n - 1][1]).end() if n else end
+        if removed and removed[-1]["end"] >= start:
+            removed[-1]["end"] = max(end, removed[-1]["end"])
+        else:
+            removed.append({"start": start, "end": end})
+    return removed
+
+
 def _cut(min_words: int):
     def run(texts: pd.Series, cuts: pd.Series) -> pd.DataFrame:
         rows = []
@@ -154,27 +182,7 @@ def _cut(min_words: int):
             if text is None or later is None:
                 rows.append((text, [{"start": 0, "end": len(text)}] if text else [], []))
                 continue
-            later, removed, spans = {(c["start"], c["digest"]): c for c in later}, [], None
-            s, e, d = _units(text, min_words)
-            units = [(a, b, later.get((a, h))) for a, b, h in zip(s, e, np.array(d, np.uint64).view(np.int64).tolist())]
-            for k, (start, end, c) in enumerate(units):
-                if c is None:
-                    continue
-                if spans is None:
-                    spans = [w.span() for w in (_WORD if _DENSE.search(text) else _SOLID).finditer(text)]
-                    firsts = [a for a, _ in spans]
-                if not (k and units[k - 1][2]) and c["before"] is not None:
-                    i = bisect_left(firsts, start)
-                    n = _same(spans[max(0, i - len(c["before"])) : i][::-1], text, c["before"])
-                    start = firsts[i - n] if n else start
-                if not (k + 1 < len(units) and units[k + 1][2]) and c["behind"] is not None:
-                    i = bisect_left(firsts, end)
-                    n = _same(spans[i : i + len(c["behind"])], text, c["behind"])
-                    end = _BLANKS.match(text, spans[i + n - 1][1]).end() if n else end
-                if removed and removed[-1]["end"] >= start:
-                    removed[-1]["end"] = max(end, removed[-1]["end"])
-                else:
-                    removed.append({"start": start, "end": end})
+            removed = _removed(text, {(c["start"], c["digest"]): c for c in later}, min_words)
             edges = [0, *(x for r in removed for x in (r["start"], r["end"])), len(text)]
             kept = [{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2]) if a < b]
             rows.append(("".join(text[k["start"] : k["end"]] for k in kept), kept, removed))
@@ -188,33 +196,39 @@ def without_repeats(docs: DataFrame, min_words: int = 8) -> DataFrame:
     """``docs`` (doc_id, text and any other columns) with repeated units cut out of ``text``.
 
     Units are compared in lower case with white space collapsed.  The first occurrence by
-    (doc_id, offset) stays.  Adds ``kept`` and ``removed``: spans of the original text as code point
+    (doc_id, offset) stays whole.  Adds ``kept`` and ``removed``: spans of the original text as code point
     offsets, the end excluded; the new text is its kept spans put together.  Null texts stay null.
     Rows that share a doc_id are one document, so copies of a row keep the same text; rows without
-    doc_id rank first.  Columns of the input named like the added ones are replaced.
+    doc_id rank first and are told apart by their text.  Columns of the input named like the added ones are
+    replaced.
 
     A very frequent unit is a partial aggregate first and then one side of a join that Spark can
-    split.  Texts are moved once to look around earliest occurrences and once to be cut.
+    split.  Only the ends of a run of copies look at the words around their earliest occurrence, and only
+    if that is in another document: growing within one could eat what others are a copy of.
     """
-    hashed = docs.select("doc_id", _hashed(min_words)("text").alias("u"))
-    units = stored(
-        hashed.select("doc_id", F.explode(F.arrays_zip("u.start", "u.digest")).alias("u")).select("doc_id", "u.start", "u.digest"), "text-units"
-    )
-    at = F.struct("doc_id", "start")
+    doc = F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("own"))
+    hashed = docs.select(doc.alias("doc"), _hashed(min_words)("text").alias("u"))
+    hashed = hashed.select("doc", F.posexplode(F.arrays_zip("u.start", "u.digest")).alias("n", "u"))
+    units = stored(hashed.select("doc", "n", "u.start", "u.digest"), "text-units")
+    at = F.struct("doc", "start")
     repeated = units.groupBy("digest").agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first <> last")
     repeated = stored(repeated.select("digest", "first"), "repeated-units")  # so that the join has no aggregate in it
-    wanted = repeated.where("first.doc_id is not null").groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_set("first.start").alias("starts"))
-    around = docs.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", F.explode(_around(min_words)("text", "starts")).alias("a"))
-    around = around.groupBy("doc_id", "a.start").agg(F.min(F.struct("a.before", "a.behind")).alias("a"))
-    known = repeated.select("digest", "first", "first.doc_id", "first.start").join(around, ["doc_id", "start"], "left")
-    known = stored(known.select("digest", "first", "a.before", "a.behind"), "repeated-units-around")
-    later = units.join(known, "digest").where(at != F.col("first"))
-    cut = F.struct("start", "digest", "before", "behind")
-    cuts = later.groupBy("doc_id").agg(F.collect_set(cut).alias("cuts")).withColumnRenamed("doc_id", "cut_id")
+    run = Window.partitionBy("doc").orderBy("n")
+    begins, ends = ~(F.col("n") - F.lag("n").over(run)).eqNullSafe(1), ~(F.lead("n").over(run) - F.col("n")).eqNullSafe(1)
+    later = units.join(repeated, "digest").where(at != F.col("first")).select("doc", "start", "digest", "first", begins.alias("begins"), ends.alias("ends"))
+    later = stored(later, "later-copies")
+
+    grows = "(begins or ends) and first.doc <> doc"
+    edges = later.where(grows)
+    wanted = edges.groupBy(F.col("first.doc").alias("doc")).agg(F.collect_set("first.start").alias("starts"))
+    around = docs.select(doc.alias("doc"), "text").join(wanted, "doc").select("doc", F.explode(_around(min_words)("text", "starts")).alias("a"))
+    around = around.groupBy(F.struct("doc", "a.start").alias("first")).agg(F.first("a.before").alias("before"), F.first("a.behind").alias("behind"))
+    grown = edges.join(around, "first", "left").select("doc", "start", "digest", F.expr("if(begins, before, null)").alias("before"), F.expr("if(ends, behind, null)").alias("behind"))
+    nothing = F.lit(None).cast("array<int>")
+    copies = grown.union(later.where(f"not ({grows})").select("doc", "start", "digest", nothing, nothing))
+    cuts = copies.groupBy(F.col("doc").alias("cut_doc")).agg(F.collect_set(F.struct("start", "digest", "before", "behind")).alias("cuts"))
     # The row is packed so that no name of the input can clash with one used here.
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    done = rows.join(cuts, F.col("row.doc_id").eqNullSafe(F.col("cut_id")), "left").select(
-        "row", _cut(min_words)(F.col("row.text"), F.col("cuts")).alias("done")
-    )
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), doc.alias("doc"))
+    done = rows.join(cuts, F.col("doc") == F.col("cut_doc"), "left").select("row", _cut(min_words)(F.col("row.text"), F.col("cuts")).alias("done"))
     columns = [F.col("done.text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c not in ("kept", "removed")]
     return done.select(*columns, "done.kept", "done.removed")

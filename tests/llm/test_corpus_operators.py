@@ -107,6 +107,24 @@ def test_repeats_are_cut_to_the_word_wherever_they_are_pasted(spark):
     assert text == {1: rows[0][1], 2: f"{prose(35, 30)[:-1]} {prose(26, 30)}", 3: rows[2][1], 4: f"{prose(28, 9)[:-1]} {prose(29, 9)}"}
 
 
+def test_every_removed_passage_still_stands(spark):
+    head, own, end = prose(51, 30)[:-1], prose(52, 30)[:-1], " one two three four"
+    rows = [(1, f"{head}{end} {own}{end} {own}{end}"), (2, "la " * 647), (3, "Ba ko li. " * 80), (4, f"{prose(53, 9)} {own}{end} {own} {prose(54, 9)}"), (5, " ".join([own, prose(55, 40), own, own, prose(55, 40)]))]
+    rows += [(None, prose(56, 40)), (None, prose(57, 40) + " " + prose(56, 40)), (None, None)]
+    got = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    runs = lambda text: {tuple(w[i : i + 4]) for w in [(text or "").lower().split()] for i in range(max(1, len(w) - 3))}
+    left = {run for r in got for run in runs(r.text)}
+    standing = {w for run in left for w in run}
+    for r in got:
+        original = next((t for d, t in rows if d == r.doc_id and t and r.text in (t, "".join(t[s.start : s.end] for s in r.kept))), "")
+        for s in r.removed:
+            words = original[s.start : s.end].lower().split()
+            inside = [tuple(words[i : i + 4]) for i in range(len(words) - 3)]
+            assert set(words) <= standing and sum(run not in left for run in inside) <= 3 * (1 + len(inside) // 20)
+    text = {r.doc_id: r.text for r in got if r.doc_id}
+    assert text[1].startswith(f"{head}{end} {own}") and len(text[1]) < 650 and text[2].startswith("la la la la la la la la ")
+
+
 def test_repeats_in_text_without_blanks(spark):
     pick = random.Random(31)
     han = lambda n: "".join(chr(pick.randrange(0x4E00, 0x9F00)) for _ in range(n))  # made-up text
