@@ -10,6 +10,7 @@ sequence is full.
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -23,43 +24,33 @@ from pressroom.llm.shared import running_totals, settled, stored
 
 #: Words whose ids a worker remembers; beyond it, it starts anew.
 REMEMBERED = 1_000_000
-_MARKS = b".,;:!?$"
+#: A mark behind a letter counts as a word of its own, so that the word is the same whatever follows it.
+_MARK = re.compile(rb"[.,;:!?$](?=\s)(?<=[A-Za-z].)")
 
 
-class WordEncoder:
+class WordEncoder(dict):
     """Ids of texts by a vocabulary that drops white space and never joins letters to punctuation.
 
     Such a vocabulary encodes a text word by word, so each distinct word is encoded once.  Strings of
-    special tokens count as ordinary text.
+    special tokens count as ordinary text.  The entries are little-endian unsigned 32-bit ids by word.
     """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._ids: dict[bytes, bytes] = {}
-
-    def _learn(self, words: set[bytes]) -> None:
-        batch = [w.decode() for w in words]
-        for word, found in zip(words, self._tokenizer.encode_batch(batch, add_special_tokens=False)):
-            self._ids[word] = np.array(found.ids, "<u4").tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
-        split = [t.encode("utf-8", "replace").split() for t in texts]
-        fresh = set().union(*split) - self._ids.keys()
-        if len(self._ids) + len(fresh) > REMEMBERED:
-            self._ids.clear()
-            fresh = set().union(*split)
-        # Marks behind a letter are encoded apart, so a word counts once whatever follows it.
-        parts = {}
-        for word in fresh:
-            stem = word.rstrip(_MARKS)
-            if len(stem) < len(word) and stem[-1:].isalpha():
-                parts[word] = stem, word[len(stem) :]
-        self._learn({*(fresh - parts.keys()), *(p for pair in parts.values() for p in pair)} - self._ids.keys())
-        for word, (stem, marks) in parts.items():
-            self._ids[word] = self._ids[stem] + self._ids[marks]
-        return [b"".join(map(self._ids.__getitem__, words)) for words in split]
+        letters = "abcdefghijklmnopqrstuvwxyz"
+        ids = [self._tokenizer.encode(" ".join(t), add_special_tokens=False).ids for t in (letters, letters.upper())]
+        self._caseless = ids[0] == ids[1]
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self[word] = np.array(self._tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        if len(self) > REMEMBERED:
+            self.clear()
+        data = _MARK.sub(rb" \g<0>", text.encode("utf-8", "replace"))
+        return b"".join(map(self.__getitem__, (data.lower() if self._caseless else data).split()))
 
 
 @lru_cache(maxsize=1)
@@ -71,8 +62,11 @@ def _tokens(vocabulary: str, end: int):
     close = np.array([end], "<u4").tobytes()
 
     def run(texts: pd.Series) -> pd.DataFrame:
-        ids = [found + close for found in _encoder(vocabulary).encode([t or "" for t in texts])]
-        return pd.DataFrame({"size": [len(i) // 4 for i in ids], "ids": [pa.compress(i, "zstd", asbytes=True) for i in ids]})
+        encode, rows = _encoder(vocabulary).encode, []
+        for text in texts:
+            ids = encode(text or "") + close
+            rows.append((len(ids) // 4, pa.compress(ids, "zstd", asbytes=True)))
+        return pd.DataFrame(rows, columns=["size", "ids"])
 
     return F.pandas_udf(run, "size long, ids binary")
 

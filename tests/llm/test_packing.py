@@ -29,9 +29,9 @@ def plain(vocabulary, text):
 def test_words_have_the_ids_they_have_in_the_whole_text(vocabulary, monkeypatch):
     encoder = packing.WordEncoder(vocabulary)
     read = lambda found: np.frombuffer(found, "<u4").tolist()
-    assert [read(f) for f in encoder.encode(ODD)] == [plain(vocabulary, t) for t in ODD]
+    assert [read(encoder.encode(t)) for t in ODD] == [plain(vocabulary, t) for t in ODD]
     monkeypatch.setattr(packing, "REMEMBERED", 5)
-    assert [read(encoder.encode([t])[0]) for t in ODD * 2] == [plain(vocabulary, t) for t in ODD * 2]
+    assert [read(encoder.encode(t)) for t in ODD * 2] == [plain(vocabulary, t) for t in ODD * 2]
 
 
 def check(pieces, texts, vocabulary, length):
