@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressroom.operators import charts, editorial, links, posts, search_index, traffic, updates
+from pressroom.operators import charts, editorial, links, posts, search_index, substring_index, traffic, updates
 from pressroom.session import new_work_dir
 from pressroom.sources.catalog import Catalog
 
@@ -74,3 +74,13 @@ def post_search_index(spark: SparkSession, root: str, path: str | None = None) -
     index = search_index.search_index(content)
     index.repartitionByRange("term", "gdocId", "wordpressId").sortWithinPartitions("term").write.parquet(path)
     return spark.read.parquet(path)
+
+
+def post_substring_index(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write the index of three-character pieces and the bodies it leads to under ``folder``.
+
+    ``operators.substring_index`` then searches terms and patterns there, reading only bodies that may match.
+    """
+    c = Catalog(spark, root)
+    content = posts.posts_unified_with_content(c.posts, posts.gdocs_current(c.posts_gdocs, ("content",)))
+    return substring_index.write_index(content, folder or new_work_dir(spark, "substring-index"))

@@ -17,6 +17,7 @@ CASES = [
     (editorial.editorial_worklist, q.EDITORIAL_WORKLIST),
     (editorial.post_link_suggestions, q.POST_LINK_SUGGESTIONS),
     (editorial.post_search_index, q.POST_SEARCH_INDEX),
+    (editorial.post_substring_index, q.POST_SUBSTRING_INDEX),
     (traffic.referrer_sources, q.REFERRER_SOURCES),
     (snapshots.browse_tables, q.BROWSE_TABLES),
     (snapshots.catalog_snapshot_search, catalog_sql.SEARCH_POSTS),
