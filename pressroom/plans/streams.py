@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pressroom.operators.values import data_values_clean
 from pressroom.session import new_work_dir
-from pressroom.streaming import gdocs, pageviews
+from pressroom.sources.catalog import Catalog
+from pressroom.streaming import gdocs, pageviews, statistics
 from pressroom.streaming.sinks import table_files
 
 
@@ -37,3 +39,11 @@ def gdocs_revision_stream(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "gdocs_current")
     gdocs.maintain_current(gdocs.revision_stream(spark, *table_files(spark, root, "posts_gdocs")), f"{work}/state", f"{work}/checkpoint")
     return gdocs.read_current(spark, f"{work}/state")
+
+
+def variable_statistics_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics of every variable after the whole update log has come in as a stream."""
+    c, work = Catalog(spark, root), new_work_dir(spark, "variable_statistics_stream")
+    stream = statistics.update_stream(spark, *table_files(spark, root, "value_updates"))
+    statistics.maintain(stream, data_values_clean(c.data_values, c.variables), c.variables, work, f"{work}/checkpoint")
+    return statistics.read_statistics(spark, work)

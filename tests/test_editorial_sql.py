@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pressroom.operators import search_index, updates
-from pressroom.plans import catalog, catalog_sql, data, editorial, editorial_sql as q, snapshots, traffic
+from pressroom.plans import catalog, catalog_sql, data, editorial, editorial_sql as q, snapshots, streams, traffic
 from pressroom.sources.snapshot import latest_snapshot
 
 from tests.conftest import assert_same, data_dir
@@ -17,6 +17,7 @@ CASES = [
     (editorial.editorial_worklist, q.EDITORIAL_WORKLIST),
     (editorial.post_link_suggestions, q.POST_LINK_SUGGESTIONS),
     (editorial.post_search_index, q.POST_SEARCH_INDEX),
+    (streams.variable_statistics_stream, q.VARIABLE_STATISTICS_AFTER_UPDATES),
     (editorial.post_substring_index, q.POST_SUBSTRING_INDEX),
     (traffic.referrer_sources, q.REFERRER_SOURCES),
     (snapshots.browse_tables, q.BROWSE_TABLES),
