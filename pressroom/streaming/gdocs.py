@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from pressroom.operators.posts import CURRENT_COLUMNS
 from pressroom.sources.catalog import SCHEMAS
-from pressroom.streaming.sinks import read_batches, write_batch
+from pressroom.streaming.parts import part_of, read_parts, touched, write_parts
+
+STATE = "id string, revisionId string, slug string, title string, type string, published boolean, publishedAt timestamp_ntz, updatedAt timestamp_ntz"
 
 
 def revision_stream(spark: SparkSession, source: str, glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
@@ -24,12 +26,16 @@ def _newest(df: DataFrame) -> DataFrame:
 
 
 def upsert_revisions(rows: DataFrame, batch_id: int, state_root: str) -> None:
-    """Add the newest revision per id among ``rows`` to the current-state table, under this batch id.
+    """Upsert the newest revision per id among ``rows`` into the current-state table, as this batch's version.
 
-    Readers take the newest revision of all batches, so older or repeated rows change nothing and no
-    batch has to read what others stored.
+    Only the parts of the table that hold these ids are read and rewritten.  Older and repeated revisions
+    change nothing.
     """
-    write_batch(_newest(rows), state_root, batch_id)
+    fresh = _newest(rows).withColumn("part", part_of("id")).persist()
+    parts = touched(fresh)
+    if parts:
+        write_parts(_newest(read_parts(rows.sparkSession, state_root, STATE, parts, before=batch_id).unionByName(fresh)).withColumn("part", part_of("id")), state_root, batch_id)
+    fresh.unpersist()
 
 
 def maintain_current(stream: DataFrame, state_root: str, checkpoint: str, once: bool = True):
@@ -49,7 +55,5 @@ def maintain_current(stream: DataFrame, state_root: str, checkpoint: str, once:
 
 
 def read_current(spark: SparkSession, state_root: str) -> DataFrame:
-    df = read_batches(spark, state_root)
-    if df is None:
-        return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in zip(CURRENT_COLUMNS, ["string", "string", "string", "string", "string", "boolean", "timestamp_ntz", "timestamp_ntz"])))
-    return _newest(df.drop("batch"))
+    """The current-state table: one row per id."""
+    return read_parts(spark, state_root, STATE).select(*CURRENT_COLUMNS)
