@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pressroom.operators import audit, charts, links, metadata, posts, tags, urls, values
+from pressroom.operators import audit, charts, explorer, links, metadata, posts, tags, urls, values
 from pressroom.plans.tables import write_table
 from pressroom.session import new_work_dir
 from pressroom.sources.catalog import Catalog
@@ -249,6 +249,19 @@ def variable_facets(spark, root, k: int = charts.FACET_K):
     return metadata.variable_facets(_cat(spark, root).variables, k)
 
 
+def variable_explorer(
+    spark, root, name_term="per capita", since="2020-01-01 00:00:00", until="2024-01-01 00:00:00", selected=None, page_size: int = 100, page: int = 1
+):
+    """A page of the variables under a filter, with their total and facet counts over the same rows.
+
+    ``selected`` maps facet columns to values.  A page has 6000 rows at most.
+    """
+    variables = _cat(spark, root).variables
+    index = write_table(spark, "variable_facet_index", explorer.facet_index(variables, metadata.VARIABLE_FACETS))
+    filtered = metadata.filter_variables(variables, name_term, since, until)
+    return explorer.explore(variables, filtered, index, selected or {}, "name", min(page_size, charts.ROW_LIMIT), page)
+
+
 def source_descriptions(spark, root):
     return metadata.source_descriptions(_cat(spark, root).sources)
 
