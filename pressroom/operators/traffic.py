@@ -214,3 +214,26 @@ def referrer_domains(pageviews: DataFrame) -> DataFrame:
     v = v.select(domain.alias("domain"), "visitorId")
     g = v.groupBy("domain").agg(F.count(F.lit(1)).alias("views"), F.count_distinct("visitorId").alias("visitors"))
     return g.select("domain", F.coalesce(F.col("domain").isin(*[h.removeprefix("www.") for h in SITE_HOSTS]), F.lit(False)).alias("isInternal"), "views", "visitors")
+
+
+#: Views and revisions meet in spans of this length, so that a busy post is spread over tasks by time.
+REVISION_SPAN_SECONDS = 7 * 86_400
+
+
+def revision_views(gdocs: DataFrame, pageviews: DataFrame) -> DataFrame:
+    """Views and visitors of each published revision of a GDocs post while it was in force.
+
+    A revision is in force until the next one of its document.  Each is put under all spans of its time that
+    the view log covers, which makes the interval join an equi-join on path and span.
+    """
+    revisions = gdocs.select("id", "revisionId", "slug", "published", F.col("updatedAt").alias("liveFrom")).dropDuplicates(["id", "revisionId"])
+    following = Window.partitionBy("id").orderBy("liveFrom", "revisionId")
+    live = revisions.withColumn("liveUntil", F.lead("liveFrom").over(following)).filter("published and slug is not null")
+    span = lambda ts: F.floor(micros(ts) / F.lit(REVISION_SPAN_SECONDS * 1_000_000))
+    logged = pageviews.agg(F.min(span("ts")).alias("firstSpan"), F.max(span("ts")).alias("lastSpan"))
+    live = live.join(F.broadcast(logged)).withColumn("start", F.greatest(span("liveFrom"), "firstSpan"))  # one row
+    live = live.withColumn("end", F.least(F.coalesce(span("liveUntil"), "lastSpan"), "lastSpan")).filter("start <= end")
+    live = live.select(F.col("id").alias("gdocId"), "revisionId", "liveFrom", "liveUntil", F.col("slug").alias("path"), F.explode(F.sequence("start", "end")).alias("span"))
+    views = site_views(pageviews, ("visitorId",)).select("path", span("ts").alias("span"), "ts", "visitorId")
+    read = views.join(live, ["path", "span"]).filter("ts >= liveFrom and (liveUntil is null or ts < liveUntil)")
+    return read.groupBy("gdocId", "revisionId", "liveFrom", "liveUntil").agg(F.count(F.lit(1)).alias("views"), F.count_distinct("visitorId").alias("visitors"))

@@ -65,3 +65,8 @@ def referrer_sources(spark, root):
 
 def referrer_domains(spark, root):
     return traffic.referrer_domains(Catalog(spark, root).pageviews)
+
+
+def gdoc_revision_views(spark, root):
+    c = Catalog(spark, root)
+    return traffic.revision_views(c.posts_gdocs, c.pageviews)

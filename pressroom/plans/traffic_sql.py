@@ -123,3 +123,12 @@ WITH v AS (
 SELECT domain, coalesce(domain = 'site.example.org', false) AS isInternal, count(*) AS views, count(DISTINCT visitorId) AS visitors
 FROM v GROUP BY domain
 """
+
+GDOC_REVISION_VIEWS = f"""
+WITH r AS (
+  SELECT *, lead(updatedAt) OVER (PARTITION BY id ORDER BY updatedAt, revisionId) AS liveUntil
+  FROM (SELECT DISTINCT id, revisionId, slug, published, updatedAt FROM posts_gdocs)
+)
+SELECT id AS gdocId, revisionId, updatedAt AS liveFrom, liveUntil, count(*) AS views, count(DISTINCT visitorId) AS visitors
+FROM r JOIN ({HUMAN_VIEWS}) v ON v.path = r.slug AND v.ts >= updatedAt AND (liveUntil IS NULL OR v.ts < liveUntil) WHERE published GROUP BY ALL
+"""

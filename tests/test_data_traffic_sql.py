@@ -29,6 +29,7 @@ CASES = [
     ("tag_views", traffic.tag_views, traffic_sql.TAG_VIEWS),
     ("chart_popularity", traffic.chart_popularity, traffic_sql.CHART_POPULARITY),
     ("referrer_domains", traffic.referrer_domains, traffic_sql.REFERRER_DOMAINS),
+    ("gdoc_revision_views", traffic.gdoc_revision_views, traffic_sql.GDOC_REVISION_VIEWS),
     ("pageviews_ingest", streams.pageviews_ingest, traffic_sql.PAGEVIEWS_INGEST),
     ("pageviews_daily_stream", streams.pageviews_daily_stream, traffic_sql.PAGEVIEWS_DAILY),
     ("pageviews_hourly_stream", streams.pageviews_hourly_stream, traffic_sql.PAGEVIEWS_HOURLY),
