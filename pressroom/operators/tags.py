@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from itertools import count
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -107,3 +109,28 @@ def chart_tags_labeled(chart_tags: DataFrame, charts: DataFrame, tags: DataFrame
         .join(tags.select(F.col("id").alias("tagId"), F.col("name").alias("tagName")), "tagId", "left")
         .select("chartId", "tagId", "keyChartLevel", "chartTitle", "tagName")
     )
+
+
+def topic_combinations(tagged: DataFrame, ancestors: DataFrame, min_percent: float = 1.0, min_charts: int = 3) -> DataFrame:
+    """Sets of topics that charts often have together, with how much more often than by chance.
+
+    A chart's topics are its tags in ``tagged`` (chartId, tagId) and all tags above them.  Frequent sets are
+    mined in parallel by FP-growth; those that hold a topic and one above it say nothing new and are dropped.
+    """
+    own = tagged.select("chartId", "tagId")
+    topics = own.union(own.join(ancestors, "tagId").select("chartId", "ancestorId")).distinct().persist()
+    baskets = topics.groupBy("chartId").agg(F.collect_list("tagId").alias("items")).persist()
+    total = baskets.count()
+    least = max(min_charts, math.ceil(total * min_percent / 100))
+    # Half a chart below the limit, so that no rounding of the share moves it.
+    mined = FPGrowth(minSupport=(least - 0.5) / max(total, least)).fit(baskets).freqItemsets
+    sets = cut_lineage(mined.filter(F.size("items") > 1).select(F.array_sort("items").alias("items"), F.col("freq").alias("charts")))
+    single = topics.groupBy("tagId").agg((F.count(F.lit(1)) / F.lit(total)).alias("share"))
+    members = sets.select("items", "charts", F.explode("items").alias("tagId"))
+    nested = members.join(ancestors, "tagId").filter(F.array_contains("items", F.col("ancestorId"))).select("items")
+    apart = members.join(nested, "items", "left_anti").join(single, "tagId").groupBy("items", "charts").agg(F.product("share").alias("chance"))
+    out = apart.select(F.array_join(F.col("items").cast("array<string>"), ",").alias("tagIds"), F.size("items").alias("size"), "charts", (F.col("charts") / F.lit(total) / F.col("chance")).alias("lift"))
+    out = cut_lineage(out)
+    baskets.unpersist()
+    topics.unpersist()
+    return out

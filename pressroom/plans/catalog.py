@@ -214,6 +214,12 @@ def tagged_charts(spark, root):
     return tags.tagged_charts(c.charts, c.chart_tags, c.tags)
 
 
+def topic_combinations(spark, root, min_percent: float = 1.0):
+    """Topics that charts often combine, for topic pages that span several tags."""
+    c = _cat(spark, root)
+    return tags.topic_combinations(tags.tagged_charts(c.charts, c.chart_tags, c.tags), tags.tag_ancestors(c.tags), min_percent)
+
+
 def tagged_posts(spark, root):
     c = _cat(spark, root)
     return tags.tagged_posts(c.posts, c.post_tags, c.tags)
