@@ -12,22 +12,42 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from struct import pack
+from unicodedata import is_normalized
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from pressroom.llm.shared import running_totals, settled, stored
 
 #: Words whose ids a worker remembers; beyond it, it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 700_000
+#: Documents whose ids are unpacked at the same time.
+AT_ONCE = 100
 #: A mark behind a letter counts as a word of its own, so that the word is the same whatever follows it.
 _MARK = re.compile(rb"[.,;:!?$](?=\s)(?<=[A-Za-z].)")
 
 
+def _bytes(ids: list[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
+
+
+class _Letters(dict):
+    """What a vocabulary's model sees of each letter."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def __missing__(self, letter: str) -> str:
+        seen = self[letter] = "".join(part for part, _ in self._split(letter))
+        return seen
+
+
 class WordEncoder(dict):
     """Ids of texts by a vocabulary that drops white space and never joins letters to punctuation.
 
@@ -39,11 +59,21 @@ class WordEncoder(dict):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         letters = "abcdefghijklmnopqrstuvwxyz"
-        ids = [self._tokenizer.encode(" ".join(t), add_special_tokens=False).ids for t in (letters, letters.upper())]
-        self._caseless = ids[0] == ids[1]
+        self._caseless = self._ids(" ".join(letters)) == self._ids(" ".join(letters.upper()))
+        # Where words of lower-case letters reach the model letter by letter, it is asked directly, which is faster.
+        self._letters = _Letters(self._tokenizer)
+        self._direct = all(self._ids(w) == self._model_ids(w) for w in ("a", "the", "été", "größe", letters))
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _model_ids(self, word: str) -> list[int]:
+        return [token.id for token in self._tokenizer.model.tokenize("".join(map(self._letters.__getitem__, word)))]
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self[word] = np.array(self._tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        text = word.decode()
+        direct = self._direct and text.isalpha() and text.islower() and is_normalized("NFC", text)
+        ids = self[word] = _bytes((self._model_ids if direct else self._ids)(text))
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -59,7 +89,7 @@ def _encoder(path: str) -> WordEncoder:
 
 
 def _tokens(vocabulary: str, end: int):
-    close = np.array([end], "<u4").tobytes()
+    close = _bytes([end])
 
     def run(texts: pd.Series) -> pd.DataFrame:
         encode, rows = _encoder(vocabulary).encode, []
@@ -128,12 +158,19 @@ def layout(queue: DataFrame, length: int = 4096, piece: int = 512, weights: Data
     return side_by_side.agg(F.min("start").alias("start"), F.sum("size").alias("length"), F.min("offset").alias("offset")).drop("shift")
 
 
-def _slices(ids: pd.Series, size: pd.Series, starts: pd.Series, lengths: pd.Series) -> pd.Series:
-    rows = []
-    for packed, n, start, length in zip(ids, size, starts, lengths):
-        whole = pa.decompress(packed, 4 * n, "zstd", asbytes=True)
-        rows.append([whole[4 * a : 4 * (a + k)] for a, k in zip(start.tolist(), length.tolist())])
-    return pd.Series(rows)
+def _cut(schema: pa.Schema):
+    """(doc_id, size, ids, pieces) rows to one row for each piece, with its own ids."""
+
+    def run(batches):
+        for batch in batches:
+            for k in range(0, batch.num_rows, AT_ONCE):
+                rows = []
+                for doc, size, packed_ids, pieces in zip(*[c.to_pylist() for c in batch.slice(k, AT_ONCE).columns]):
+                    ids = pa.decompress(packed_ids, 4 * size, "zstd", asbytes=True)
+                    rows += [(doc, p["start"], p["length"], ids[4 * p["start"] : 4 * (p["start"] + p["length"])], size, p["sequence_id"], p["offset"]) for p in pieces]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
+
+    return run
 
 
 def packed(docs: DataFrame, vocabulary: str, end: int, length: int = 4096, piece: int = 512, weights: DataFrame | None = None) -> DataFrame:
@@ -147,6 +184,5 @@ def packed(docs: DataFrame, vocabulary: str, end: int, length: int = 4096, piece
     tokens = encoded(docs, vocabulary, end)
     pieces = layout(tokens.select("source", "doc_id", "row", "size"), length, piece, weights)
     own = pieces.groupBy("row").agg(F.collect_list(F.struct("start", "length", "sequence_id", "offset")).alias("pieces"))
-    ids = F.pandas_udf(_slices, "array<binary>")("ids", "size", "pieces.start", "pieces.length")
-    found = tokens.join(own, "row").select("doc_id", F.col("size").alias("doc_tokens"), F.explode(F.arrays_zip("pieces", ids.alias("ids"))).alias("p"))
-    return found.select("doc_id", "p.pieces.start", "p.pieces.length", "p.ids", "doc_tokens", "p.pieces.sequence_id", "p.pieces.offset")
+    out = StructType([docs.schema["doc_id"], *StructType.fromDDL("start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")])
+    return tokens.join(own, "row").select("doc_id", "size", "ids", "pieces").mapInArrow(_cut(to_arrow_schema(out)), out)
