@@ -49,7 +49,3 @@ def get_array(v, path: str) -> Column:
 
 def element_type(e) -> Column:
     return F.schema_of_variant(_c(e))
-
-
-def element_string(e, path: str = "$") -> Column:
-    return get_string(e, path)

@@ -12,10 +12,6 @@ from pressroom.functions.urls import strip_space
 DECIMAL_LITERAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def _c(col) -> Column:
-    return F.col(col) if isinstance(col, str) else col
-
-
 def problem_of(raw: Column, trimmed: Column, number: Column) -> Column:
     """First failed check, given the stored value, its trimmed text and that text as a double."""
     return (
@@ -26,12 +22,6 @@ def problem_of(raw: Column, trimmed: Column, number: Column) -> Column:
     )
 
 
-def value_problem(value) -> Column:
-    """First failed check of a stored value, or NULL when it is a finite decimal literal."""
-    t = strip_space(_c(value))
-    return problem_of(_c(value), t, t.try_cast("double"))
-
-
 def with_parsed(df: DataFrame, value: str = "value") -> DataFrame:
     """Adds ``problem`` (first failed check or NULL) and ``v`` (the double when valid).
 
@@ -42,10 +32,3 @@ def with_parsed(df: DataFrame, value: str = "value") -> DataFrame:
     problem = problem_of(F.col(value), F.col("_t"), F.col("_d"))
     staged = staged.withColumn("problem", problem)
     return staged.withColumn("v", F.when(F.col("problem").isNull(), F.col("_d"))).drop("_t", "_d")
-
-
-def parse_value(value) -> Column:
-    """Double of a valid stored value; NULL for anything ``value_problem`` rejects."""
-    t = strip_space(_c(value))
-    d = t.try_cast("double")
-    return F.when(problem_of(_c(value), t, d).isNull(), d)

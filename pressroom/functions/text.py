@@ -80,7 +80,3 @@ def quoted_values(html, pattern: str) -> Column:
 def word_count(text) -> Column:
     """Number of words; 0 for NULL or empty text."""
     return F.coalesce(F.regexp_count(_c(text), F.lit(WORD_RE)), F.lit(0)).cast("bigint")
-
-
-def collapse_space(text) -> Column:
-    return F.trim(F.regexp_replace(_c(text), r"\s+", " "))

@@ -15,18 +15,6 @@ from pressroom.functions.urls import strip_space
 
 CURRENT_COLUMNS = ("id", "revisionId", "slug", "title", "type", "published", "publishedAt", "updatedAt")
 
-# The eight page types a post can have.
-PAGE_TYPES = (
-    "topic-page",
-    "article",
-    "linear-topic-page",
-    "data-insights",
-    "author",
-    "about-page",
-    "fragment",
-    "homepage",
-)
-
 
 def gdocs_current(gdocs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per GDocs id: the revision with the latest updatedAt, ties to the greatest revisionId.
