@@ -6,7 +6,7 @@ import math
 from itertools import count
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressroom.operators.common import broadcast_if_small, cut_lineage
@@ -101,6 +101,35 @@ def tagged_posts(posts: DataFrame, post_tags: DataFrame, tags: DataFrame) -> Dat
     )
 
 
+def tag_mentions(texts: DataFrame, tags: DataFrame) -> DataFrame:
+    """Where the words of a tag's name stand one after another in a post's title or markdown.
+
+    Returns (gdocId, wordpressId, tagId, inTitle, mentions).  Texts are cut into runs of as many words as tag
+    names have, which meet the names in an equi-join; nothing is compared text by tag.
+    """
+
+    def words(c: str) -> Column:
+        return F.regexp_extract_all(F.lower(c), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+
+    names = tags.select(F.col("id").alias("tagId"), words("name").alias("words")).filter(F.size("words") > 0)
+    sizes = names.agg(F.collect_set(F.size("words")).alias("sizes"))  # one row, as long as the longest name at most
+    names = names.select("tagId", F.array_join("words", " ").alias("run"))
+    both = F.array(*[F.struct(F.lit(c == "title").alias("title"), words(c).alias("words")) for c in ("title", "markdown")])
+    t = texts.select("gdocId", "wordpressId", F.explode(both).alias("t")).filter(F.size("t.words") > 0)
+    t = t.join(F.broadcast(sizes)).select("gdocId", "wordpressId", "t.*", F.explode("sizes").alias("size")).filter(F.size("words") >= F.col("size"))
+    runs = F.transform(F.sequence(F.lit(1), F.size("words") - F.col("size") + 1), lambda i: F.array_join(F.slice("words", i, F.col("size")), " "))
+    t = t.select("gdocId", "wordpressId", "title", F.explode(runs).alias("run"))
+    return t.join(broadcast_if_small(names), "run").groupBy("gdocId", "wordpressId", "tagId").agg(
+        F.bool_or("title").alias("inTitle"), F.count_if(~F.col("title")).alias("mentions")
+    )
+
+
+def post_tag_suggestions(texts: DataFrame, tags: DataFrame, tagged: DataFrame) -> DataFrame:
+    """Tags that a post mentions by name without carrying them; ``tagged`` holds (postId, tagId) of legacy posts."""
+    carried = tagged.select(F.col("postId").alias("wordpressId"), "tagId")
+    return tag_mentions(texts, tags).join(carried, ["wordpressId", "tagId"], "left_anti").select("gdocId", "wordpressId", "tagId", "inTitle", "mentions")
+
+
 def chart_tags_labeled(chart_tags: DataFrame, charts: DataFrame, tags: DataFrame) -> DataFrame:
     """Every chart-tag row with the chart title and tag name, NULL where the reference dangles."""
     return (

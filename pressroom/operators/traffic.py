@@ -128,6 +128,42 @@ def pageview_sessions(pageviews: DataFrame, gap_seconds: int = SESSION_GAP_SECON
     ).select("visitorId", "sessionStart", "sessionEnd", F.col("views").cast("bigint"))
 
 
+def page_transitions(pageviews: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, chunk_seconds: int = 3600) -> DataFrame:
+    """How often readers go from one page to another within a visit, with entries and exits.
+
+    A NULL ``fromPath`` is an entry and a NULL ``toPath`` an exit; repeated views of one page in a row are one
+    step.  Views are ordered within a visitor's fixed time chunks, and only the first and last view
+    of each chunk are ordered across them, so a very active visitor spreads over many tasks.
+    """
+    v = site_views(pageviews, ("visitorId",)).filter(F.col("visitorId").isNotNull())
+    v = v.select("visitorId", "viewId", "path", micros("ts").alias("us"))
+    v = v.withColumn("chunk", F.floor(F.col("us") / (chunk_seconds * 1_000_000)))
+    here, order = F.struct("us", "path"), ("us", "viewId")
+    within = Window.partitionBy("visitorId", "chunk").orderBy(*order)
+    v = v.withColumn("before", F.lag(here).over(within)).withColumn("after", F.lead(here).over(within))
+    across = Window.partitionBy("visitorId").orderBy(*order)
+    ends = v.filter("before is null or after is null").withColumn("opens", F.col("before").isNull())
+    ends = ends.withColumn("before", F.lag(here).over(across)).withColumn("final", F.lead("us").over(across).isNull())
+    moves = v.filter("before is not null").select("visitorId", "before", here.alias("here"), F.lit(False).alias("final"))
+    moves = moves.union(ends.filter("opens").select("visitorId", "before", here, F.lit(False)))
+    moves = moves.union(ends.filter("final").select("visitorId", here, F.lit(None).cast("struct<us:bigint,path:string>"), "final"))
+
+    def step(a, b):
+        return F.struct(a.alias("fromPath"), b.alias("toPath"))
+
+    outside, left, reached = F.lit(None).cast("string"), F.col("before.path"), F.col("here.path")
+    new_visit = F.col("here.us") - F.col("before.us") > gap_seconds * 1_000_000
+    steps = (
+        F.when(F.col("final"), F.array(step(left, outside)))
+        .when(F.col("before").isNull(), F.array(step(outside, reached)))
+        .when(new_visit, F.array(step(left, outside), step(outside, reached)))
+        .when(left != reached, F.array(step(left, reached)))
+    )
+    return moves.select("visitorId", F.explode(steps).alias("s")).groupBy("s.fromPath", "s.toPath").agg(
+        F.count(F.lit(1)).alias("steps"), F.count_distinct("visitorId").alias("visitors")
+    )
+
+
 def chart_views_resolved(pageviews: DataFrame, lookup: DataFrame) -> DataFrame:
     """Human views of chart pages per chart, following renamed slugs through the slug lookup."""
     v = site_views(pageviews, ("visitorId",))

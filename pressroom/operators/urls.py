@@ -16,6 +16,17 @@ FOREIGN_KEY_TEMPLATES = {
     "posts_gdocs": ADMIN + "/admin/gdocs/{id}/preview",
 }
 
+# Public or admin URL per kind of entity.
+ENTITY_TEMPLATES = {
+    "chart_slug": SITE + "/grapher/{id}",
+    "chart": FOREIGN_KEY_TEMPLATES["charts"],
+    "variable": FOREIGN_KEY_TEMPLATES["variables"],
+    "dataset": FOREIGN_KEY_TEMPLATES["datasets"],
+    "tag": FOREIGN_KEY_TEMPLATES["tags"],
+    "post": SITE + "/{id}",
+    "gdoc": FOREIGN_KEY_TEMPLATES["posts_gdocs"],
+}
+
 
 def _template(tpl: str, value) -> F.Column:
     head, tail = tpl.split("{id}")
@@ -24,19 +35,19 @@ def _template(tpl: str, value) -> F.Column:
 
 def entity_urls(charts: DataFrame, variables: DataFrame, datasets: DataFrame, tags: DataFrame, unified: DataFrame, current: DataFrame) -> DataFrame:
     """(entity, value, url) for every chart slug and id, variable, dataset, tag, post slug and GDocs id."""
-    sources = [
-        ("chart_slug", charts.select(F.col("slug").alias("value")), SITE + "/grapher/{id}"),
-        ("chart", charts.select(F.col("id").cast("string").alias("value")), FOREIGN_KEY_TEMPLATES["charts"]),
-        ("variable", variables.select(F.col("id").cast("string").alias("value")), FOREIGN_KEY_TEMPLATES["variables"]),
-        ("dataset", datasets.select(F.col("id").cast("string").alias("value")), FOREIGN_KEY_TEMPLATES["datasets"]),
-        ("tag", tags.select(F.col("id").cast("string").alias("value")), FOREIGN_KEY_TEMPLATES["tags"]),
-        ("post", unified.select(F.col("slug").alias("value")), SITE + "/{id}"),
-        ("gdoc", current.select(F.col("id").alias("value")), FOREIGN_KEY_TEMPLATES["posts_gdocs"]),
-    ]
+    sources = {
+        "chart_slug": charts.select(F.col("slug").alias("value")),
+        "chart": charts.select(F.col("id").cast("string").alias("value")),
+        "variable": variables.select(F.col("id").cast("string").alias("value")),
+        "dataset": datasets.select(F.col("id").cast("string").alias("value")),
+        "tag": tags.select(F.col("id").cast("string").alias("value")),
+        "post": unified.select(F.col("slug").alias("value")),
+        "gdoc": current.select(F.col("id").alias("value")),
+    }
     out = None
-    for entity, df, tpl in sources:
+    for entity, df in sources.items():
         rows = df.filter(F.col("value").isNotNull() & (strip_space(F.col("value")) != "")).select(
-            F.lit(entity).alias("entity"), "value", _template(tpl, F.col("value")).alias("url")
+            F.lit(entity).alias("entity"), "value", _template(ENTITY_TEMPLATES[entity], F.col("value")).alias("url")
         )
         out = rows if out is None else out.unionByName(rows)
     return out.distinct()
@@ -108,14 +119,47 @@ def url_rule(table: str, column: str) -> str | None:
 def with_entity_urls(df: DataFrame, table: str, suffix: str = "_url") -> DataFrame:
     """Adds ``<column>_url`` for every column a URL rule recognises; blank values get no URL.
 
-    Rules are resolved once on the driver from the column names, so the result is one projection
-    of literal concatenations.
+    Text columns without a rule get one too: it links cells that hold a '/db/table/id' path and is NULL for all
+    others.  Rules are resolved once on the driver from the column names, so the result is one
+    projection of literal concatenations.
     """
     out = df
-    for column in df.columns:
+    for column, kind in df.dtypes:
         tpl = url_rule(table, column)
-        if tpl is None:
-            continue
-        v = F.col(column).cast("string")
-        out = out.withColumn(column + suffix, F.when(v.isNotNull() & (strip_space(v) != ""), _template(tpl, v)))
+        if tpl is not None:
+            v = F.col(column).cast("string")
+            out = out.withColumn(column + suffix, F.when(v.isNotNull() & (strip_space(v) != ""), _template(tpl, v)))
+        elif kind == "string":
+            out = out.withColumn(column + suffix, foreign_key_url(column))
     return out
+
+
+#: What the columns of the catalog's own tables name, by table and column.
+CATALOG_LINKS = {
+    "posts": {"slug": "post", "gdocSuccessorId": "gdoc"},
+    "posts_gdocs": {"id": "gdoc", "slug": "post"},
+    "charts": {"id": "chart", "slug": "chart_slug"},
+    "chart_slug_redirects": {"slug": "chart_slug", "chart_id": "chart"},
+    "chart_tags": {"chartId": "chart", "tagId": "tag"},
+    "post_tags": {"tag_id": "tag"},
+    "tags": {"id": "tag", "parentId": "tag"},
+    "datasets": {"id": "dataset"},
+    "sources": {"datasetId": "dataset"},
+    "variables": {"id": "variable", "datasetId": "dataset"},
+}
+
+
+def table_cell_links(tables: dict[str, DataFrame]) -> DataFrame:
+    """(tableName, columnName, value, url) for every distinct cell of ``tables`` that names a page.
+
+    A cell is linked whether or not what it names exists.  Each table is read once, for its linked columns only.
+    """
+    out = None
+    for table, df in tables.items():
+        links = CATALOG_LINKS[table]
+        cells = [F.struct(F.lit(c).alias("columnName"), F.col(c).cast("string").alias("value"), F.lit(ENTITY_TEMPLATES[e]).alias("form")) for c, e in links.items()]
+        rows = df.select(F.lit(table).alias("tableName"), F.explode(F.array(*cells)).alias("cell")).select("tableName", "cell.*")
+        out = rows if out is None else out.unionByName(rows)
+    distinct = out.filter(strip_space("value") != "").distinct()
+    head, tail = (F.split_part("form", F.lit("{id}"), F.lit(i)) for i in (1, 2))
+    return distinct.select("tableName", "columnName", "value", F.concat(head, "value", tail).alias("url"))

@@ -293,3 +293,11 @@ def entity_urls(spark, root):
 def foreign_key_urls(spark, root):
     c = _cat(spark, root)
     return urls.foreign_key_urls(c.variables, c.chart_tags)
+
+
+def table_cell_links(spark, root):
+    c = _cat(spark, root)
+    tables = {name: getattr(c, name) for name in urls.CATALOG_LINKS}
+    tables["posts"] = posts.published_legacy(c.posts)
+    tables["posts_gdocs"] = posts.published_gdocs(_current(c))
+    return urls.table_cell_links(tables)

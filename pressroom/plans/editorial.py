@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressroom.operators import charts, editorial, links, posts, search_index, substring_index, traffic, updates
+from pressroom.operators import charts, editorial, links, posts, redirects, search_index, substring_index, tags, traffic, updates
 from pressroom.session import new_work_dir
 from pressroom.sources.catalog import Catalog
 
@@ -67,6 +67,25 @@ def post_link_suggestions(spark: SparkSession, root: str) -> DataFrame:
     return editorial.link_suggestions(s.unified, tagged.select(legacy, "tagId"), embedded, targets)
 
 
+def post_tag_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    c = Catalog(spark, root)
+    content = posts.posts_unified_with_content(c.posts, posts.gdocs_current(c.posts_gdocs, ("content",)))
+    return tags.post_tag_suggestions(content, c.tags, tags.tagged_posts(c.posts, c.post_tags, c.tags))
+
+
+def redirect_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Dead addresses still in use, each with the live page of the most similar address."""
+    s = _Site(spark, root)
+    c = s.catalog
+    used = redirects.used_paths(
+        traffic.path_views(c.pageviews),
+        links.broken_internal_links(links.post_links(c.posts), s.unified),
+        links.broken_chart_embeds(s.embeds, s.lookup),
+        links.charts_broken_origin_url(c.charts, s.unified),
+    )
+    return redirects.redirect_suggestions(used, links.site_urls(s.unified, c.charts), s.lookup)
+
+
 def post_search_index(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Write the full-text index sorted by word, so that a search reads only the parts with its words."""
     c, path = Catalog(spark, root), path or f"{new_work_dir(spark, 'tables')}/search_index.parquet"

@@ -34,6 +34,10 @@ def pageview_sessions(spark, root):
     return traffic.pageview_sessions(Catalog(spark, root).pageviews)
 
 
+def page_transitions(spark, root):
+    return traffic.page_transitions(Catalog(spark, root).pageviews)
+
+
 def chart_views_resolved(spark, root):
     c = Catalog(spark, root)
     return traffic.chart_views_resolved(c.pageviews, links.chart_slug_lookup(c.charts, c.chart_slug_redirects))

@@ -132,3 +132,19 @@ WITH r AS (
 SELECT id AS gdocId, revisionId, updatedAt AS liveFrom, liveUntil, count(*) AS views, count(DISTINCT visitorId) AS visitors
 FROM r JOIN ({HUMAN_VIEWS}) v ON v.path = r.slug AND v.ts >= updatedAt AND (liveUntil IS NULL OR v.ts < liveUntil) WHERE published GROUP BY ALL
 """
+
+PAGE_TRANSITIONS = f"""
+WITH v AS (
+  SELECT visitorId, path, ts, lag(ts) OVER w AS prev, ts - lag(ts) OVER w > INTERVAL 30 MINUTE AS late, row_number() OVER w AS n
+  FROM ({HUMAN_VIEWS}) WHERE visitorId IS NOT NULL WINDOW w AS (PARTITION BY visitorId ORDER BY ts, viewId)
+), visits AS (
+  SELECT visitorId, path, n, sum(CASE WHEN prev IS NULL OR late THEN 1 ELSE 0 END) OVER (PARTITION BY visitorId ORDER BY n) AS visit FROM v
+), pages AS (
+  SELECT * FROM visits QUALIFY path IS DISTINCT FROM lag(path) OVER (PARTITION BY visitorId, visit ORDER BY n)
+), steps AS (
+  SELECT visitorId, lag(path) OVER (PARTITION BY visitorId, visit ORDER BY n) AS fromPath, path AS toPath FROM pages
+  UNION ALL
+  SELECT visitorId, arg_max(path, n), NULL FROM pages GROUP BY visitorId, visit
+)
+SELECT fromPath, toPath, count(*) AS steps, count(DISTINCT visitorId) AS visitors FROM steps GROUP BY fromPath, toPath
+"""

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pressroom.operators import search_index, updates
-from pressroom.plans import catalog, catalog_sql, data, editorial, editorial_sql as q, snapshots, streams, traffic
+from pressroom.plans import catalog, catalog_sql, data, editorial, editorial_sql as q, snapshots, streams, traffic, traffic_sql
 from pressroom.sources.snapshot import latest_snapshot
 
 from tests.conftest import assert_same, data_dir
@@ -15,6 +15,10 @@ CASES = [
     (editorial.chart_staleness, q.CHART_STALENESS),
     (editorial.dataset_impact, q.DATASET_IMPACT),
     (editorial.editorial_worklist, q.EDITORIAL_WORKLIST),
+    (editorial.post_tag_suggestions, q.POST_TAG_SUGGESTIONS),
+    (editorial.redirect_suggestions, q.REDIRECT_SUGGESTIONS),
+    (catalog.table_cell_links, catalog_sql.TABLE_CELL_LINKS),
+    (traffic.page_transitions, traffic_sql.PAGE_TRANSITIONS),
     (editorial.post_link_suggestions, q.POST_LINK_SUGGESTIONS),
     (editorial.post_search_index, q.POST_SEARCH_INDEX),
     (streams.variable_statistics_stream, q.VARIABLE_STATISTICS_AFTER_UPDATES),

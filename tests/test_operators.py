@@ -157,6 +157,8 @@ def test_entity_url_columns(spark):
     assert row.chartSlug_url is None
     posts = urls.with_entity_urls(spark.createDataFrame([("p",)], "slug string"), "posts").collect()[0]
     assert posts.slug_url == "https://site.example.org/p"
+    paths = urls.with_entity_urls(spark.createDataFrame([("/catalog/tags/3", 1), ("text", 2)], "ref string, n int"), "result")
+    assert [r.ref_url for r in paths.collect()] == ["https://admin.example.org/admin/tags/3", None] and "n_url" not in paths.columns
 
 
 def test_foreign_key_paths(spark):
