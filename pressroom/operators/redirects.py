@@ -78,5 +78,6 @@ def similar_paths(dead: DataFrame, live: DataFrame) -> DataFrame:
 def redirect_suggestions(used: DataFrame, site_urls: DataFrame, chart_slugs: DataFrame) -> DataFrame:
     """Every dead path with its uses and the most similar live path, if one is near enough."""
     live = cut_lineage(site_urls.select(site_path("url").alias("path")).distinct())
-    dead = cut_lineage(dead_paths(used, live, chart_slugs))
+    # Cut here as well: filters on a path would be pushed into the long expressions that derive it.
+    dead = cut_lineage(dead_paths(cut_lineage(used), live, chart_slugs))
     return dead.join(similar_paths(dead, live), "path", "left").select("path", "views", "posts", "charts", "suggestion", "distance")
