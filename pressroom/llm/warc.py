@@ -11,7 +11,7 @@ import base64
 import hashlib
 import re
 import uuid
-from gzip import decompress
+import zlib
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -42,8 +42,27 @@ def _split(data: bytes) -> tuple[bytes, bytes]:
     return (head, rest) if gap else data.partition(b"\n\n")[::2]
 
 
+def _inflated(body: bytes, coding: str) -> bytes:
+    """What a gzip or deflate stream yields up to its end, or to where it is cut off or damaged."""
+    # Deflate should come in a zlib wrapper, which starts with 8 and a check sum, but often comes bare.
+    wrapped = coding == "gzip" or (len(body) > 1 and body[0] & 15 == 8 and (body[0] << 8 | body[1]) % 31 == 0)
+    out = []
+    while body:
+        stream = zlib.decompressobj(47 if wrapped else -15)
+        try:
+            for at in range(0, len(body), 65536):  # in steps, since a damaged one yields nothing
+                out.append(stream.decompress(body[at : at + 65536]))
+                if stream.eof:
+                    break
+        except zlib.error:
+            break
+        # Several gzip streams may follow one another.
+        body = stream.unused_data + body[at + 65536 :] if stream.eof and coding == "gzip" else b""
+    return b"".join(out)
+
+
 def _body(http: dict[str, str], body: bytes) -> bytes:
-    """The payload without transfer and content codings that can be undone; as it is otherwise."""
+    """The payload without its transfer and content codings; empty if one of them can't be undone."""
     if http.get("transfer-encoding", "").lower() == "chunked":
         out, rest = [], body
         while rest:
@@ -57,11 +76,13 @@ def _body(http: dict[str, str], body: bytes) -> bytes:
             out.append(rest[:n])
             rest = rest[n + 2 :]
         body = b"".join(out)
-    if "gzip" in http.get("content-encoding", "").lower():
-        try:
-            return decompress(body)
-        except (OSError, EOFError):
-            return body
+    for coding in reversed(re.findall(r"[^\s,]+", http.get("content-encoding", "").lower())):
+        coding = coding.removeprefix("x-")
+        if coding in ("gzip", "deflate"):
+            # Some archives store the plain body under the headers of the packed one.
+            body = body if coding == "gzip" and body[:2] != b"\x1f\x8b" else _inflated(body, coding)
+        elif coding != "identity":
+            return b""
     return body
 
 
@@ -96,7 +117,8 @@ def derive(record: bytes) -> list[dict]:
 
     The metadata block lists the source's digests, length and HTTP status and headers as fields.
     The text is all visible text of a page, a line for each block, or the payload of other text types;
-    binary payloads have an empty one.
+    binary payloads have an empty one, and so have those packed in other ways than gzip and deflate.  Of
+    a packed payload that is cut off, the text up to there is kept.
     """
     head, content = _split(record)
     source = headers(head)

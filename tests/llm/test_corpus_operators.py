@@ -1,7 +1,9 @@
 """Corpus operators against brute force, round trips and held-out accuracy, on small rows with odd ones."""
 
+import gzip
 import hashlib
 import random
+import zlib
 from itertools import combinations
 
 import numpy as np
@@ -285,12 +287,37 @@ def test_warc_derivatives_refer_to_their_response(spark):
         assert block == r.block.encode() + b"\r\n\r\n" and fields["warc-block-digest"] == warc.digest(r.block.encode()) and int(fields["content-length"]) == len(r.block.encode())
 
 
+def test_packed_responses_give_their_text():
+    # made-up page of random words, long enough for several steps
+    words = " ".join(str(n * n % 99991) for n in range(60000))
+    page = f"<p>{words}</p>".encode()
+    raw = zlib.compressobj(wbits=-15)
+    bare = raw.compress(page) + raw.flush()
+
+    def text(coding: str, body: bytes) -> str:
+        http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Encoding: " + coding.encode() + b"\r\n\r\n" + body
+        return warc.derive(b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:1>\r\n\r\n" + http)[1]["block"]
+
+    packed = gzip.compress(page)
+    for coding, body in [("gzip", packed), ("x-gzip", packed), ("gzip", page), ("deflate", zlib.compress(page)), ("deflate", bare), ("deflate, gzip", gzip.compress(bare)), ("identity", page)]:
+        assert text(coding, body) == words
+    assert text("gzip", gzip.compress(page[:9999]) + gzip.compress(page[9999:])) == words
+    half = text("gzip", packed[: len(packed) // 2])
+    assert len(half) > len(words) // 3 and words.startswith(half)
+    assert text("br", b"\x1b\x03\x00") == "" and text("gzip", b"") == ""
+
+
 @pytest.mark.parametrize("html, text", [
     ("<body><nav><p>Menu, menu, menu</nav><article><h1>Title</h1><p><b>One,  two<br>three<p>Four &amp; five</article><footer>End</footer>", "Title\n\nOne, two three\n\nFour & five"),
     ("<div id=top><a href=x>Home</a> <a href=y>News</a></div><div class=story><p>A long enough line, with commas, and more.</p><p>Next.</p><ul><li>a<li>b</ul></div><div class='user comments'><p>First, first, first!</p></div>", "A long enough line, with commas, and more.\n\nNext.\n\na\n\nb"),
     ("<article><p>Text</p><script>var a='</p>';</script><aside>Ad</aside><form><p>Sign up</p></form><!-- <p>no</p> --></article>", "Text"),
     ("<div class='layout with-comments'><div class='elementor-widget elementor-widget-text-editor'><p>First part, of the text.</p></div><div class='elementor-widget'><p>Second part, of it.</p></div><div class='elementor-widget'><p>Third part, of it.</p></div><div class='elementor-widget'><p>Last part, of it.</p></div></div><div class='site-footer'><p>Imprint, and more</p></div>", "First part, of the text.\n\nSecond part, of it.\n\nThird part, of it.\n\nLast part, of it."),
     ("<div class=widget><p>A whole article, in a box with a misleading name, and long.</p><div class=share><p>Share</p></div></div>", "A whole article, in a box with a misleading name, and long."),
+    # made-up pages: a short section beside a long one, a lead in a box of its own, sections that box their text, and comments longer than the article
+    ("<div id=c><div><p>" + "Long, long text. " * 40 + "</p><p>More, of it.</p></div><div><p>Short end.</p></div><div><a href=x>Other</a></div></div>", ("Long, long text. " * 40).strip() + "\n\nMore, of it.\n\nShort end."),
+    ("<div class=lead><p>Lead.</p></div><div class=outer><div class=text><p>One, two, three.</p><p>Four, five.</p></div></div>", "Lead.\n\nOne, two, three.\n\nFour, five."),
+    ("<ul><li><a href=a>A</a></ul><section><h2>A</h2><div><p>One, two, three, four.</p><p>Five, six.</p></div></section><section><h2>B</h2><div><p>Seven.</p></div></section>", "A\n\nOne, two, three, four.\n\nFive, six.\n\nB\n\nSeven."),
+    ("<div><h1>Title</h1><p>Short article.</p></div><div id=comments>" + "<p>First, of all, I think so, too.</p>" * 30 + "</div>", "Title\n\nShort article."),
     ("", ""), ("just text", "just text"), ("<p>" * 3000 + "deep", "deep"), ("<div>" * 3000 + "deep", "deep"), ("<a <b", "<a <b"), ("<script>never closed", ""),
 ])
 def test_main_text(html, text):
