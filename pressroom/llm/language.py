@@ -96,18 +96,18 @@ def _histograms(texts: pd.Series) -> pd.DataFrame:
 
 
 def training_sample(labelled: DataFrame, per_language: int) -> pd.DataFrame:
-    """About ``per_language`` rows of each language, picked by a hash of text, as gram histograms.
+    """About ``per_language`` different texts of each language, picked by their hash, as gram histograms.
 
-    This is all the driver sees, so its memory is bounded by the sample and not by the texts.
+    This is all the driver sees, so its memory is bounded by the sample, not by the texts or their copies.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64("text").alias("at"))
+    sizes = {r["lang"]: max(1, r["texts"]) for r in usable.groupBy("lang").agg(F.approx_count_distinct("at", 0.02).alias("texts")).collect()}
     if not sizes:
         return pd.DataFrame({"lang": [], "ids": [], "shares": []})
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, per_language / n))])
-    picked = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003.0 < share[F.col("lang")])
+    picked = usable.where(F.pmod("at", F.lit(1_000_003)) / 1_000_003.0 < share[F.col("lang")]).dropDuplicates(["lang", "at"])
     histograms = F.pandas_udf(_histograms, "array<struct<ids:array<int>,shares:array<float>>>")
-    rows = picked.select("lang", F.xxhash64("text").alias("at"), F.explode(histograms("text")).alias("h"))
+    rows = picked.select("lang", "at", F.explode(histograms("text")).alias("h"))
     frame = rows.select("lang", "at", "h.ids", "h.shares").toPandas()
     return frame.assign(n=frame["ids"].map(len)).sort_values(["at", "lang", "n"], kind="stable", ignore_index=True)
 

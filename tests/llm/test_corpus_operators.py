@@ -234,6 +234,14 @@ def test_language_model_on_held_out_rows_and_odd_texts(spark):
     assert {tuple(r.p) for r in df.select(language.predict(none, F.col("text")).alias("p")).collect()} == {("und", 0.0, False)}
 
 
+def test_copies_of_a_text_are_sampled_once(spark):
+    # made-up rows: one page in 20,000 copies among 2,000 different texts
+    rows = spark.range(22000).selectExpr("'en' as lang", "if(id < 20000, 'the same page', concat('page ', id)) as text")
+    assert 300 < language.training_sample(rows, 400)["at"].nunique() < 500
+    copies = language.training_sample(rows.where("text = 'the same page'"), 400)
+    assert copies["at"].nunique() == 1 and len(copies) == 6
+
+
 def test_token_counts_match_a_plain_search(spark):
     scores = {"▁": -2.0, "a": -3.0, "b": -3.0, "ab": -4.0, "▁a": -3.5, "ba": -4.5, "abab": -6.0, "é": -5.0}
 
