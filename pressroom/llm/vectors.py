@@ -1,11 +1,9 @@
-"""Near-duplicate embeddings by a pigeonhole join over blocks of a rotated space.
-
-For unit vectors a cosine of c is a squared distance of 2 - 2c.  A rotation spreads that evenly over the
-axes, which are split into blocks.  In at least one block, two linked vectors differ by no more than the
-block's part of the budget.  So each block is range-joined by itself: space is cut into cells along the
-block's axes, a vector is at home in one cell and visits all cells within its range, and whoever meets is
-verified exactly.  A pair is counted only in the block where it is closest, so the union of the
-blocks needs no list of pairs.
+"""Near-duplicate embeddings: every two vectors of a label are compared, block by block.
+
+The vectors of a label are dealt out in blocks, and every two blocks meet once.  A task keeps one of them in
+memory while the other passes by in chunks.  Blocks are as large as memory allows, so a vector
+travels once for each block of its label, which is a few times.  A chunk is compared by one matrix product in
+single precision; vectors that come near the bound are compared again in double precision.
 """
 
 from __future__ import annotations
@@ -13,72 +11,41 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressroom.llm.shared import components, stored
+from pressroom.operators.common import broadcast_if_small
 
-AXES = 8
-#: Vectors of a crowded cell that are compared at a time: as many homes with as many visitors.
-TILE = 256
-_CELL = ["label", "dims", "block", "cell"]
-
-
-def _rotation(dims: int) -> np.ndarray:
-    return np.linalg.qr(np.random.default_rng(dims).normal(size=(dims, dims)))[0]
+#: Numbers in a block that a task keeps in memory: 64 MB in double precision.
+BLOCK_VALUES = 8_000_000
+#: Smaller labels are dealt out in up to three blocks of at least so many vectors, so that several tasks share them.
+SHARED_ROWS = 1000
+#: Vectors that are compared at a time, with as many others.
+CHUNK = 2048
+#: More than a cosine in single precision is off.
+MARGIN = 1e-3
+_PAIR = ["label", "dims", "first", "second"]
 
 
-def _unit(vectors) -> np.ndarray:
-    x = np.stack(vectors).astype(np.float64)
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    x = vectors.astype(np.float64)
     x /= np.abs(x).max(axis=1, keepdims=True)
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _blocks(dims: int) -> list[np.ndarray]:
-    return np.array_split(np.arange(dims), max(1, dims // AXES))
-
-
-def _cells(cosine: float):
-    """For each vector the cells it is at home in and visits: block number, cell, whether at home.
-
-    Cells are the sides of each axis of a block.  A visitor crosses those sets of axes whose joint
-    distance is within the block's part of the squared distance.
-    """
-
-    rotation: dict[int, np.ndarray] = {}
-
-    def of(vector) -> list[dict]:
-        x = (_unit([vector]) @ rotation.setdefault(len(vector), _rotation(len(vector))))[0]
-        out = []
-        for b, axes in enumerate(_blocks(len(x))):
-            part = x[axes]
-            budget = (2 - 2 * cosine) * len(axes) / len(x) * (1 + 1e-9)
-            home = int((part > 0) @ (1 << np.arange(len(axes))))
-            reached = [(home, 0.0)]
-            for axis, distance in enumerate(part * part):
-                reached += [(cell ^ (1 << axis), d + distance) for cell, d in reached if d + distance <= budget]
-            out += [{"block": b, "cell": cell, "home": cell == home} for cell, _ in reached]
-        return out
-
-    def run(vectors: pd.Series) -> pd.Series:
-        return pd.Series([of(v) for v in vectors], dtype="object")
-
-    return F.pandas_udf(run, "array<struct<block:int,cell:int,home:boolean>>")
-
-
-def _tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The rows of each tile, from batches that are sorted by tile."""
-    rest = None
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, bool, tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+    """Pair of blocks, whether of its first one, and (unit vectors, nodes, weights), from batches sorted by pair and block."""
     for batch in batches:
-        rest = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-        keys = rest[[*_CELL, "home_tile", "visit_tile"]].to_numpy()
-        cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1)]
+        keys = batch.select([*_PAIR, "own"]).to_pandas().to_numpy()
+        cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1), len(keys)]
         for a, b in zip(cuts, cuts[1:]):
-            yield rest.iloc[a:b]
-        rest = rest.iloc[cuts[-1] :]
-    if rest is not None and len(rest):
-        yield rest
+            for at in range(a, b, CHUNK):
+                part = batch.slice(at, min(CHUNK, b - at))
+                x = part.column("embedding").flatten().to_numpy(zero_copy_only=False).reshape(len(part), -1)
+                *pair, own = keys[at]
+                yield tuple(pair), own == pair[2], (_unit(x), part.column("node").to_numpy(), part.column("weight").to_numpy())
 
 
 def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,40 +66,58 @@ def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ids[far], ids[root[far]]
 
 
+def _linked(x: np.ndarray, y: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``x`` and ``y`` of the unit vectors with at least this cosine."""
+    near = np.flatnonzero((x.astype(np.float32) @ y.astype(np.float32).T).max(axis=1) >= cosine - MARGIN)
+    i, j = np.nonzero(x[near] @ y.T >= cosine)
+    return near[i], j
+
+
 def _met(cosine: float):
-    """Links between the homes and visitors of each tile: (node, other, weight).
+    """Links between the vectors of each pair of blocks: (node, other, weight).
 
     Rows with a weight count links of ``node``; rows without one connect it to ``other``.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rotation: dict[int, np.ndarray] = {}
-        for tile in _tiles(batches):
-            home = tile["home"].to_numpy()
-            if home.all() or not home.any():
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, kept = None, []
+        for pair, first, chunk in _chunks(batches):
+            if pair != at:
+                at, kept = pair, []
+            if first:
+                kept.append(chunk)
+            if first and pair[2] != pair[3]:
                 continue
-            x, ids, weights = _unit(tile["embedding"].to_list()), tile["node"].to_numpy(), tile["weight"].to_numpy()
-            i, j = np.nonzero(x[home] @ x[~home].T >= cosine)
-            i, j = np.flatnonzero(home)[i], np.flatnonzero(~home)[j]
-            i, j = i[ids[i] != ids[j]], j[ids[i] != ids[j]]
-            if not len(i):
-                continue
-            dims = x.shape[1]
-            turned = x @ rotation.setdefault(dims, _rotation(dims))
-            apart = (turned[i] - turned[j]) ** 2
-            parts = np.stack([apart[:, axes].mean(axis=1) for axes in _blocks(dims)], axis=1)
-            # Rounded, so that every task finds the same block for a pair.
-            here = parts.round(12).argmin(axis=1) == tile["block"].iat[0]
-            i, j = i[here], j[here]
-            if len(i):
-                nodes, at = np.unique(ids[i], return_inverse=True)
-                yield pd.DataFrame({"node": nodes, "other": nodes, "weight": np.bincount(at, weights[j]).astype(np.int64)})
-                node, other = _forest(ids[i], ids[j])
-                yield pd.DataFrame({"node": node, "other": other, "weight": np.zeros(len(node), np.int64)})
+            x, ids, weights = chunk
+            found = []
+            for y, others, their in kept:
+                i, j = _linked(x, y, cosine)
+                if others is ids:
+                    i, j = i[i < j], j[i < j]
+                if len(i):
+                    for nodes, ends, weight in ((ids, i, their[j]), (others, j, weights[i])):
+                        links = np.bincount(ends, weight, len(nodes)).astype(np.int64)
+                        found.append((nodes[links > 0], nodes[links > 0], links[links > 0]))
+                    node, other = _forest(ids[i], others[j])
+                    found.append((node, other, np.zeros(len(node), np.int64)))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["node", "other", "weight"])
 
     return run
 
 
+def block_pairs(vectors: DataFrame, counted: DataFrame) -> DataFrame:
+    """Each of the ``vectors`` once for every block of its label: the pair of blocks that meet, and its own block.
+
+    ``counted`` has a row (label, dims) for each vector or copy of one, to tell how many blocks there are.
+    """
+    n = F.count("*")
+    blocks = F.greatest(F.ceil(n * F.col("dims") / BLOCK_VALUES), F.least(F.lit(3), F.ceil(n / SHARED_ROWS))).cast("int")
+    dealt = vectors.join(broadcast_if_small(counted.groupBy("label", "dims").agg(blocks.alias("blocks"))), ["label", "dims"])
+    dealt = dealt.withColumn("own", F.expr("cast(pmod(hash(node), blocks) as int)")).withColumn("met", F.explode(F.expr("sequence(0, blocks - 1)")))
+    return dealt.select("label", "dims", F.least("own", "met").alias("first"), F.greatest("own", "met").alias("second"), "own", "node", "weight", "embedding")
+
+
 def near_duplicates(embeddings: DataFrame, cosine: float = 0.98) -> DataFrame:
     """Links between vectors (vec_id, label, embedding) of one label with at least this cosine.
 
@@ -141,34 +126,26 @@ def near_duplicates(embeddings: DataFrame, cosine: float = 0.98) -> DataFrame:
     zero, hold a null or non-finite component, or lack a label or vec_id link with nothing; so do vectors of
     different lengths.  Of rows that share a vec_id the least by label and embedding counts.
 
-    Equal vectors are one node with a weight.  Crowded cells are compared in tiles, so no
-    task holds a cell, and links leave a tile as counts and a spanning forest.
+    Equal vectors are one node with a weight, told by a digest, so that only one of them travels.  Links leave
+    a task as counts and spanning forests.  The comparisons still grow with the square of a label's vectors.
     """
     rows = embeddings.groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("v")).select("vec_id", "v.*")
     usable = F.expr(
         "vec_id is not null and label is not null and size(embedding) > 0 "
         "and forall(embedding, x -> x is not null and abs(x) < double('infinity')) and exists(embedding, x -> x <> 0)"
     )
-    rows = stored(rows.withColumn("usable", F.coalesce(usable, F.lit(False))), "vectors")
-    distinct = rows.where("usable").groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("weight"))
-    nodes = stored(distinct.withColumn("cells", _cells(cosine)("embedding")), "vector-nodes")
-    cells = nodes.select("label", F.size("embedding").alias("dims"), "node", "weight", "embedding", F.explode("cells").alias("c"))
-    cells = cells.select("label", "dims", "c.block", "c.cell", "c.home", "node", "weight", "embedding")
-    sizes = cells.groupBy(*_CELL).agg(F.ceil(F.count_if("home") / TILE).alias("homes"), F.ceil(F.count("*") / TILE).alias("visits")).where("homes > 0")
-    own, all_of = "array(cast(pmod(hash(node), {0}) as int))", "sequence(0, cast({0} - 1 as int))"
-    dealt = cells.join(sizes, _CELL)
-    at_home = dealt.where("home").withColumn("home_tile", F.expr(own.format("homes"))).withColumn("visit_tile", F.expr(all_of.format("visits")))
-    visiting = dealt.withColumn("home", F.lit(False)).withColumn("home_tile", F.expr(all_of.format("homes"))).withColumn("visit_tile", F.expr(own.format("visits")))
-    columns = [*_CELL, "home", "node", "weight", "embedding"]
-    tiles = at_home.union(visiting).select(*columns, F.explode("home_tile").alias("home_tile"), "visit_tile")
-    tiles = tiles.select(*columns, "home_tile", F.explode("visit_tile").alias("visit_tile"))
-    tile = [*_CELL, "home_tile", "visit_tile"]
-    met = stored(tiles.repartition(*tile).sortWithinPartitions(*tile).mapInPandas(_met(cosine), "node long, other long, weight long"), "vector-links")
+    digest = F.when(usable, F.unhex(F.md5(F.col("embedding").cast("string"))))
+    rows = stored(rows.withColumn("dims", F.size("embedding")).withColumn("digest", digest), "vectors")
+    good, same = rows.where("digest is not null"), ["label", "dims", "digest"]
+    node = [F.min("vec_id").alias("node"), F.count("*").alias("weight")]
+    pairs = block_pairs(good.groupBy(*same).agg(*node, F.any_value("embedding").alias("embedding")), good)
+    met = pairs.repartition(*_PAIR).sortWithinPartitions(*_PAIR, "own").mapInArrow(_met(cosine), "node long, other long, weight long")
+    met = stored(met, "vector-links")
     counts = met.where("weight > 0").groupBy("node").agg(F.sum("weight").alias("links"))
     reached = components(met.where("weight = 0").select(F.col("node").alias("a"), F.col("other").alias("b")))
-    found = nodes.join(counts, "node", "left").join(reached, "node", "left").select(
-        F.col("label").alias("l"), F.col("embedding").alias("e"), (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("links"), F.coalesce("component", "node").alias("component")
+    found = good.groupBy(*same).agg(*node).join(counts, "node", "left").join(reached, "node", "left").select(
+        *same, (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("links"), F.coalesce("component", "node").alias("component")
     )
-    done = rows.join(found, F.expr("usable and label = l and embedding = e"), "left")
+    done = rows.select("vec_id", *same).join(found, same, "left")
     component = F.coalesce("component", "vec_id")
     return done.select("vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.coalesce(component == F.col("vec_id"), F.lit(False)).alias("kept"))

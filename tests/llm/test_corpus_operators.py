@@ -214,6 +214,20 @@ def test_vectors_link_like_by_brute_force(spark):
     assert vectors.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_vectors_travel_a_few_times_and_link_across_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    x = np.repeat(rng.normal(size=(400, 16)), 10, axis=0) + rng.normal(size=(4000, 16)) * 0.03
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    nodes = df.selectExpr("label", "size(embedding) as dims", "vec_id as node", "1L as weight", "embedding")
+    assert vectors.block_pairs(nodes, nodes).count() <= 3 * len(x)
+    whole = sorted(map(tuple, vectors.near_duplicates(df).collect()))
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    assert [r[1] for r in whole] == ((unit @ unit.T >= 0.98).sum(axis=1) - 1).tolist() and sum(r[3] for r in whole) <= 450
+    monkeypatch.setattr(vectors, "BLOCK_VALUES", 10_000)
+    assert vectors.block_pairs(nodes, nodes).count() == 7 * len(x)
+    assert sorted(map(tuple, vectors.near_duplicates(df).collect())) == whole
+
+
 def test_language_model_on_held_out_rows_and_odd_texts(spark):
     kinds = {"aa": "ba ka mo ti re", "bb": "xu zyq wro pli schn", "cc": "éa ñi ço üü ßa"}
 
