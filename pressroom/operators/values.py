@@ -8,7 +8,7 @@ The exact medians rank ranges of distinct values instead of sorting a whole grou
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressroom.functions.numbers import with_parsed
@@ -47,9 +47,9 @@ def counted_values(data_values: DataFrame) -> DataFrame:
     return with_parsed(data_values.select(*KEY, "value")).filter(F.col("v").isNotNull()).select(*KEY, "v").distinct()
 
 
-def variable_statistics(data_values: DataFrame) -> DataFrame:
-    c = counted_values(data_values)
-    return c.groupBy("variableId").agg(
+def statistics() -> list[Column]:
+    """Aggregates of counted values that make a row of variable statistics."""
+    return [
         F.count(F.lit(1)).alias("nValues"),
         F.count_distinct("entityId").alias("nEntities"),
         F.min("year").alias("minYear"),
@@ -58,7 +58,11 @@ def variable_statistics(data_values: DataFrame) -> DataFrame:
         F.max("v").alias("maxValue"),
         F.avg("v").alias("meanValue"),
         F.stddev_samp("v").alias("stddevValue"),
-    )
+    ]
+
+
+def variable_statistics(data_values: DataFrame) -> DataFrame:
+    return counted_values(data_values).groupBy("variableId").agg(*statistics())
 
 
 def valued(clean: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@ and the held-out quality of the learned jobs."""
 
 import os
 import random
+import re
 
 import numpy as np
 import pandas as pd
@@ -208,6 +209,20 @@ def test_statistics_refresh_tracks_changes(spark, tmp_path):
     assert refresh._versions(spark, store) == [1, 2]
 
 
+def test_refresh_deals_out_the_observations_of_a_variable(spark, tmp_path):
+    """A join by variable before the counting would put the largest variable into one task."""
+    dv = spark.range(3000).selectExpr("if(id < 2900, 1, id) as variableId", "id as entityId", "2000 as year", "cast(id as string) as value")
+    covered = spark.createDataFrame([(1,), (2950,), (7,)], "variableId long")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = refresh.fingerprinted_statistics(dv, covered)._jdf.queryExecution().executedPlan().toString()
+        got = refresh.refresh_statistics(spark, dv, str(tmp_path / "stats"), covered)
+        assert {(r.variableId, r.nValues) for r in got.collect()} == {(1, 2900), (2950, 1)}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert re.search(r"hashpartitioning\(variableId#\d+L, entityId#\d+L, year#\d+, v#\d+", plan)
+
+
 def test_link_rank_and_components_match_brute_force(spark):
     c = Catalog(spark, data_dir("sf0.01"))
     nodes, edges = insights._graph(c)
