@@ -32,7 +32,10 @@ def link_graph(unified: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFra
 
 
 def link_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 300) -> DataFrame:
-    """PageRank with dangling mass spread evenly; ranks sum to 1.  Returns slug, rank, inLinks, outLinks."""
+    """PageRank with dangling mass spread evenly; ranks sum to 1.  Returns slug, rank, inLinks, outLinks.
+
+    The joins of a round are never broadcasts: those would send all ranks through the driver every time.
+    """
     nodes = cut_lineage(nodes)
     edges = cut_lineage(edges)
     n = nodes.count()
@@ -50,13 +53,13 @@ def link_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: fl
     dangling = ranks.filter(F.col("outLinks") == 0).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_rounds):
         contrib = (
-            weights.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+            weights.join(ranks.select(F.col("node").alias("src"), "rank").hint("merge"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
         )
         teleport = (1.0 - damping) / n + damping * dangling / n
         new = cut_lineage(
-            ranks.join(contrib, "node", "left").select(
+            ranks.join(contrib.hint("merge"), "node", "left").select(
                 "node", "outLinks", (F.lit(teleport) + damping * F.coalesce("c", F.lit(0.0))).alias("rank"), F.col("rank").alias("old")
             )
         )

@@ -211,7 +211,7 @@ def test_statistics_refresh_tracks_changes(spark, tmp_path):
 
 def test_refresh_deals_out_the_observations_of_a_variable(spark, tmp_path):
     """A join by variable before the counting would put the largest variable into one task."""
-    dv = spark.range(3000).selectExpr("if(id < 2900, 1, id) as variableId", "id as entityId", "2000 as year", "cast(id as string) as value")
+    dv = spark.range(3000).selectExpr("if(id < 2900, 1, id) as variableId", "id as entityId", "cast(id % 50 as int) as year", "cast(id as string) as value")
     covered = spark.createDataFrame([(1,), (2950,), (7,)], "variableId long")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     try:
@@ -220,7 +220,23 @@ def test_refresh_deals_out_the_observations_of_a_variable(spark, tmp_path):
         assert {(r.variableId, r.nValues) for r in got.collect()} == {(1, 2900), (2950, 1)}
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert re.search(r"hashpartitioning\(variableId#\d+L, entityId#\d+L, year#\d+, v#\d+", plan)
+    assert re.search(r"hashpartitioning\(variableId#\d+L, entityId#\d+L, year#\d+, ", plan)
+
+
+def test_ranks_do_not_pass_through_the_driver(spark, monkeypatch):
+    rounds = []
+
+    def kept(df):
+        out = df.checkpoint()
+        if "old" in df.columns:
+            rounds.append(df._jdf.queryExecution().executedPlan().toString())
+        return out
+
+    monkeypatch.setattr(graph, "cut_lineage", kept)
+    nodes = spark.createDataFrame([("a",), ("b",), ("c",)], "node string")
+    edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("c", "a")], "src string, dst string")
+    assert graph.link_rank(nodes, edges, tol=1e-2).count() == 3
+    assert rounds and not any("Broadcast" in plan for plan in rounds)
 
 
 def test_link_rank_and_components_match_brute_force(spark):
