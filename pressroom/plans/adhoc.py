@@ -12,13 +12,17 @@ CATALOG_TABLES = ("posts", "posts_gdocs", "charts", "chart_slug_redirects", "cha
 ANALYTICS_TABLES = ("pageviews",)
 
 # Example question across both databases: human views of each chart page, with the chart title.
+# Views are counted by slug before the join, so that a popular chart takes part in it as one row.
 CHART_VIEWS_SQL = """
-SELECT c.id AS chartId, c.slug, c.title, COUNT(*) AS views
-FROM analytics_pageviews v
-JOIN charts c
-  ON c.slug = regexp_extract(v.url, '^(?i:https?://(?:www\\.)?site\\.example\\.org)/grapher/([^/?#]+)', 1)
-WHERE NOT (lower(v.userAgent) LIKE '%bot%' OR lower(v.userAgent) LIKE '%spider%'
-           OR lower(v.userAgent) LIKE '%crawl%' OR v.userAgent LIKE 'curl/%')
+SELECT c.id AS chartId, c.slug, c.title, SUM(v.views) AS views
+FROM (
+  SELECT regexp_extract(url, '^(?i:https?://(?:www\\.)?site\\.example\\.org)/grapher/([^/?#]+)', 1) AS slug, COUNT(*) AS views
+  FROM analytics_pageviews
+  WHERE NOT (lower(userAgent) LIKE '%bot%' OR lower(userAgent) LIKE '%spider%'
+             OR lower(userAgent) LIKE '%crawl%' OR userAgent LIKE 'curl/%')
+  GROUP BY 1
+) v
+JOIN charts c ON c.slug = v.slug
 GROUP BY c.id, c.slug, c.title
 ORDER BY views DESC, chartId
 """

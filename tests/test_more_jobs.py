@@ -100,3 +100,8 @@ def test_adhoc_sql_joins_both_databases_and_caps_rows(spark, sf001):
     assert capped.count() == min(6000, spark.table("data_values").count())
     assert spark.table("analytics_pageviews").count() == spark.read.parquet(os.path.join(sf001, "pageviews.parquet")).count()
     assert spark.table("analytics_pageviews").columns == [f.split()[0] for f in SCHEMAS["pageviews"].split(", ")]
+
+
+def test_views_are_counted_before_charts_join_them(spark, sf001):
+    plan = adhoc.adhoc_sql(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join ") < plan.rindex("Aggregate ")
