@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressroom.functions.numbers import with_parsed
-from pressroom.operators.common import broadcast_if_small, cut_lineage
+from pressroom.operators.common import broadcast_if_small, cut_lineage, join_spread
 
 KEY = ["variableId", "entityId", "year"]
 
@@ -22,8 +22,8 @@ def checked_values(data_values: DataFrame, variables: DataFrame, extra: tuple[st
 
     ``extra`` names more columns to keep; ``null_allowed`` lets rows without a value pass.
     """
-    known = broadcast_if_small(variables.select(F.col("id").alias("variableId"), F.lit(True).alias("known")))
-    j = with_parsed(data_values.join(known, "variableId", "left"))
+    known = variables.select(F.col("id").alias("variableId"), F.lit(True).alias("known"))
+    j = with_parsed(join_spread(data_values, known, "variableId", "left", "entityId", "year"))
     problem = F.nullif("problem", F.lit("null_value")) if null_allowed else F.col("problem")
     reason = F.coalesce(problem, F.when(F.col("known").isNull(), F.lit("unknown_variable")))
     return j.select(*KEY, *extra, "value", reason.alias("reason"), "v")
@@ -34,12 +34,15 @@ def data_values_quarantine(data_values: DataFrame, variables: DataFrame) -> Data
 
 
 def data_values_clean(data_values: DataFrame, variables: DataFrame) -> DataFrame:
-    """One row per observation key; conflicting repeats keep their count but lose the value."""
+    """One row per observation key; conflicting repeats keep their count but lose the value.
+
+    Values agree if the least is the greatest, so the distinct ones are counted only for readers of ``nDistinct``.
+    """
     ok = checked_values(data_values, variables).filter(F.col("reason").isNull())
     g = ok.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("nRows"), F.count_distinct("v").alias("nDistinct"), F.min("v").alias("v1")
+        F.count(F.lit(1)).alias("nRows"), F.count_distinct("v").alias("nDistinct"), F.min("v").alias("v1"), F.max("v").alias("v2")
     )
-    return g.select(*KEY, "nRows", "nDistinct", F.when(F.col("nDistinct") == 1, F.col("v1")).alias("value"))
+    return g.select(*KEY, "nRows", "nDistinct", F.when(F.col("v1") == F.col("v2"), F.col("v1")).alias("value"))
 
 
 def counted_values(data_values: DataFrame) -> DataFrame:
@@ -95,9 +98,8 @@ def value_changes(clean: DataFrame) -> DataFrame:
 
 
 def variable_year_coverage(clean: DataFrame) -> DataFrame:
-    return valued(clean).groupBy("variableId", "year").agg(
-        F.count_distinct("entityId").alias("nEntities"), F.sum("value").alias("sumValue")
-    )
+    """Entities with a value per variable and year; a clean entity has one row a year, so rows are counted."""
+    return valued(clean).groupBy("variableId", "year").agg(F.count("entityId").alias("nEntities"), F.sum("value").alias("sumValue"))
 
 
 def entity_coverage(clean: DataFrame) -> DataFrame:

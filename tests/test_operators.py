@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pressroom.functions.text import html_to_markdown
-from pressroom.operators import charts, links, metadata, traffic, urls, values
+from pressroom.operators import charts, common, links, metadata, traffic, urls, values
 
 
 def test_markdown_edge_cases(spark):
@@ -183,3 +183,18 @@ def test_min_hash_functions_differ(spark):
     df = spark.createDataFrame([(list(range(1, 200)),)], "sh array<bigint>")
     row = df.select(*[min_hash("sh", s).alias(f"m{s}") for s in range(20)]).collect()[0]
     assert len(set(row)) == 20
+
+
+def test_rows_of_one_variable_are_shared_by_tasks(spark):
+    rows = spark.range(8000).selectExpr("if(id < 7900, 1, id) as variableId", "id as entityId", "2000 as year", "cast(id % 5 as string) as value")
+    known = spark.range(7950).selectExpr("id as variableId", "true as known")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        joined = common.join_spread(rows, known, "variableId", "left", "entityId", "year", max_rows=100)
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 8000 and max(sizes) < 4000
+        assert joined.filter("known").count() == 7950 and joined.columns == ["variableId", "entityId", "year", "value", "known"]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", True)
