@@ -211,7 +211,7 @@ def test_statistics_refresh_tracks_changes(spark, tmp_path):
 
 def test_refresh_deals_out_the_observations_of_a_variable(spark, tmp_path):
     """A join by variable before the counting would put the largest variable into one task."""
-    dv = spark.range(3000).selectExpr("if(id < 2900, 1, id) as variableId", "id as entityId", "cast(id % 50 as int) as year", "cast(id as string) as value")
+    dv = spark.range(3000).selectExpr("if(id < 2900, 1, id) as variableId", "id as entityId", "cast(id % 50 as int) as year", "cast(id as string) as value").repartition(4)
     covered = spark.createDataFrame([(1,), (2950,), (7,)], "variableId long")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     try:
