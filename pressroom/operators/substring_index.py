@@ -17,6 +17,8 @@ from pressroom.operators import posts
 KEY = ["gdocId", "wordpressId"]
 #: Up to so many candidates are named in the filter of the scan, so that it skips all other bodies.
 NAMED = 1000
+#: Characters of the posts in one part of the index, about; their pieces are sorted in memory.
+BLOCK_CHARACTERS = 4_000_000
 
 
 def pieces(text: Column) -> Column:
@@ -33,13 +35,15 @@ def substring_index(with_content: DataFrame) -> DataFrame:
 def write_index(with_content: DataFrame, folder: str) -> DataFrame:
     """Write the index and the bodies that it leads to under ``folder``, and return the index as written.
 
-    Both are sorted, so a scan with a filter reads few pages.  Ranges of the index are cut within a piece
-    too: the commonest ones are in nearly every post.
+    Both are sorted, so a scan with a filter reads few pages.  A part of the index covers a block of posts and
+    is sorted by piece, so bodies travel between tasks, not their far more numerous pieces, and the few keys of
+    a part take little room.
     """
     spark, bodies = with_content.sparkSession, with_content.select(*posts.UNIFIED_KEY, "markdown")
     bodies.repartitionByRange(*KEY).sortWithinPartitions(*KEY).write.parquet(f"{folder}/bodies.parquet")
-    order = ["piece", *KEY]
-    substring_index(spark.read.parquet(f"{folder}/bodies.parquet")).repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(f"{folder}/pieces.parquet")
+    stored = spark.read.parquet(f"{folder}/bodies.parquet").filter("markdown is not null")
+    blocks = 1 + (stored.agg(F.sum(F.length("markdown"))).first()[0] or 0) // BLOCK_CHARACTERS
+    substring_index(stored.repartitionByRange(blocks, *KEY)).sortWithinPartitions("piece", *KEY).write.parquet(f"{folder}/pieces.parquet")
     return spark.read.parquet(f"{folder}/pieces.parquet")
 
 

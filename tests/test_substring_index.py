@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from pressroom.operators import posts, substring_index
 from pressroom.plans import catalog, editorial
@@ -47,3 +48,17 @@ def test_required_texts(pattern, texts):
     if texts:  # whatever matches has them
         for body in ("satellite data satellite x", "abcddefg abcdefg abcefg", "abcdefhij abcghij 1.5 km) abc5def hij", "abcddefg defg ]def bhij"):
             assert all(all(t in body for t in texts) for _ in re.finditer(pattern, body)) or pattern.startswith("[a[")
+
+
+def test_pieces_of_a_post_stay_in_one_part(spark, tmp_path, monkeypatch):
+    # made-up bodies that share their commonest pieces
+    monkeypatch.setattr(substring_index, "BLOCK_CHARACTERS", 2000)
+    rows = [(f"g{i:03}", None, "a", f"the common text of post {i}") for i in range(300)] + [(None, 7, "b", None), (None, 8, "b", "ab")]
+    bodies = spark.createDataFrame(rows, "gdocId string, wordpressId long, slug string, markdown string")
+    monkeypatch.setattr(substring_index.posts, "UNIFIED_KEY", ("gdocId", "wordpressId"))
+    index = substring_index.write_index(bodies, str(tmp_path))
+    want = {(r[3][at : at + 3], r[0], r[1]) for r in rows for at in range(len(r[3] or "") - 2)}
+    assert sorted(map(tuple, index.collect()), key=repr) == sorted(want, key=repr)
+    parts = index.withColumn("part", F.input_file_name())
+    assert parts.select("part").distinct().count() > 2
+    assert parts.groupBy("gdocId").agg(F.count_distinct("part").alias("n")).filter("n > 1").count() == 0
