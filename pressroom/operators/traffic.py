@@ -211,8 +211,14 @@ def chart_popularity(charts: DataFrame, chart_views: DataFrame, embed_counts: Da
 
 
 def path_views(pageviews: DataFrame) -> DataFrame:
-    """Human views of every site path."""
-    return site_views(pageviews).groupBy("path").agg(F.count(F.lit(1)).alias("views"))
+    """Human views of every site path.
+
+    Views are counted by URL first, so each URL is taken apart once.  A filter on the path would be moved
+    before that count, so views off the site go by their missing sum.
+    """
+    urls = earliest_deliveries(pageviews, ("userAgent",)).filter(~is_bot("userAgent")).groupBy("url").agg(F.count(F.lit(1)).alias("n"))
+    on_site = F.when(F.col("path").isNotNull(), F.col("n"))
+    return urls.select(site_path("url").alias("path"), "n").groupBy("path").agg(F.sum(on_site).alias("views")).filter("views is not null")
 
 
 def referrer_sources(pageviews: DataFrame, search: tuple[str, ...] = ("search.example.com",), social: tuple[str, ...] = ("social.example.net",)) -> DataFrame:

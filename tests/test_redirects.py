@@ -43,3 +43,18 @@ def test_steps_into_a_page_equal_steps_out_of_it(spark):
     views = views.selectExpr("viewId", "to_timestamp_ntz(t) ts", "to_timestamp_ntz(t) receivedAt", "url", "userAgent", "visitorId")
     got = {(r.fromPath, r.toPath): r.steps for r in traffic.page_transitions(views).collect()}
     assert got == {(None, "a"): 1, ("a", "b"): 1, ("b", "a"): 1, ("a", None): 1, (None, "c"): 1, ("c", None): 1}
+
+
+def test_near_pairs_only_leave_the_search(spark, monkeypatch):
+    # made-up addresses that share most of their text; the blocks are small, so that several meet
+    monkeypatch.setattr(redirects, "LIVE_BLOCK", 100)
+    monkeypatch.setattr(redirects, "DEAD_BLOCK", 50)
+    live = [f"grapher/share-of-people-with-{a}-{b}" for a in ("water", "power", "schools") for b in range(100, 200)]
+    dead = [f"grapher/share-of-people-with-{a}-{b}" for a in ("wäter", "roads") for b in range(150, 250)] + ["x" * 70 + "-long"]
+    sides = [spark.createDataFrame([(p,) for p in side], "path string") for side in (dead, live + ["x" * 70 + "-lang"])]
+    got = {r.path: (r.suggestion, r.distance) for r in redirects.similar_paths(*sides).collect()}
+    want = {p: min((_distance(p, q), q) for q in live + ["x" * 70 + "-lang"])[::-1] for p in dead}
+    assert got == {p: (q, n) for p, (q, n) in want.items() if n <= len(p) // 5}
+    looked = sides[0].selectExpr("path low", "cast(length(path) / 5 as int) k", "2 radius")
+    pairs = redirects.near_pairs(looked, len(dead), sides[1].selectExpr("path low", "path"), len(live) + 1)
+    assert {(r.low, r.near) for r in pairs.collect() if len(r.low) <= 64} == {(p, q) for p in dead for q in live if _distance(p, q) <= 2}
